@@ -1,0 +1,159 @@
+"""Micro-batch semantics of watermarked window sums, computed as one batch job.
+
+Structured Streaming's append-mode windowed aggregation is fully determined by
+which rows arrive in which micro-batch:
+
+* the watermark of batch ``b`` is the greatest event time of all earlier
+  batches minus the delay (it is NULL before the first batch ends);
+* a row adds to a window only if the window ends after its batch's watermark;
+  otherwise the state store drops it as late;
+* a window is emitted once, when the watermark reaches its end; after the last
+  batch the watermark is the greatest event time overall minus the delay.
+
+Over recorded data, where each row's batch is known (for example its arrival
+minute), these rules are plain DataFrame operations: one aggregation per batch
+for the watermarks, a window expansion, and one aggregation per key and window.
+That replays months of stream history with full-cluster parallelism, where
+re-running it as thousands of micro-batches would be bound by per-batch latency.
+
+``replay_window_sums`` is incremental: it takes the state left by an earlier
+call (open windows' partial sums and the greatest event time) and returns the
+new state, so a replay can stop and resume exactly like a checkpointed stream.
+The live-stream versions are in ``quay.streaming.jobs``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def seconds(n: int) -> Column:
+    return F.make_dt_interval(secs=F.lit(n))
+
+
+def batch_watermarks(
+    events: DataFrame,
+    batch: str,
+    time: str,
+    delay_s: int,
+    prior_max: Column | None = None,
+    lag_batches: int = 1,
+) -> DataFrame:
+    """Watermark per batch: greatest event time of earlier batches minus the delay.
+
+    One row per batch, so the window over batches is small whatever the data
+    volume (it grows with the number of batches, not of rows).
+    ``prior_max`` is the greatest event time seen before these batches;
+    ``lag_batches`` 2 gives the watermark of the batch before (see ``LATE_RULES``).
+    """
+    per_batch = events.groupBy(batch).agg(F.max(time).alias("_bmax"))
+    earlier = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -lag_batches)
+    running = F.max("_bmax").over(earlier)
+    if prior_max is not None:
+        running = F.greatest(running, prior_max)
+    return per_batch.select(batch, (running - seconds(delay_s)).alias("_wm"))
+
+
+# Which watermark decides that a row is late:
+#   "batch"          - the watermark of the row's own batch (greatest event time of
+#                      all earlier batches minus the delay);
+#   "previous_batch" - the watermark the batch before used, which is what Spark
+#                      3.4 and later apply to late rows of a single stateful
+#                      operator (windows are still evicted by the batch's own one).
+LATE_RULES = {"batch": 1, "previous_batch": 2}
+
+
+@dataclass
+class WindowSumsState:
+    """What a stopped replay leaves behind: open windows and the greatest event time."""
+
+    open_windows: DataFrame
+    max_event_time: DataFrame
+
+
+def _window_col(time: str, size_s: int, slide_s: int) -> Column:
+    return F.window(time, f"{size_s} seconds", f"{slide_s} seconds")
+
+
+def assign_windows(
+    events: DataFrame,
+    batch: str,
+    time: str,
+    size_s: int,
+    slide_s: int,
+    delay_s: int,
+    prior_max: Column | None = None,
+    late_rule: str = "batch",
+) -> DataFrame:
+    """Each event once per window holding its time, with its batch watermark and a late flag."""
+    wm = batch_watermarks(events, batch, time, delay_s, prior_max, LATE_RULES[late_rule])
+    x = events.join(wm, batch).withColumn("_w", _window_col(time, size_s, slide_s))
+    late = F.coalesce(F.col("_w.end") <= F.col("_wm"), F.lit(False))
+    return x.withColumn("_late", late)
+
+
+def replay_window_sums(
+    events: DataFrame,
+    keys: Sequence[str],
+    batch: str,
+    time: str,
+    size_s: int,
+    slide_s: int,
+    delay_s: int,
+    values: Sequence[str],
+    state: WindowSumsState | None = None,
+    late_rule: str = "batch",
+) -> tuple[DataFrame, DataFrame, WindowSumsState]:
+    """Replay watermarked sliding-window sums over events tagged with their batch.
+
+    Returns ``(emitted, updated, state)``: the windows append mode emits (closed
+    by the final watermark), every window with a counted row as update mode
+    finally shows it, and the state to resume from.  Rows with a NULL event time
+    are ignored; NULL keys form their own group; sums skip NULLs.  Resuming
+    from ``state`` supports the ``"batch"`` late rule.
+    """
+    if state is not None and late_rule != "batch":
+        raise ValueError("resuming from saved state needs late_rule='batch'")
+    ev = events.where(F.col(time).isNotNull())
+    prior = None
+    if state is not None:
+        prior = state.max_event_time.select(F.max("max_event_time")).scalar()
+    x = assign_windows(ev, batch, time, size_s, slide_s, delay_s, prior, late_rule)
+    counted = x.where(~F.col("_late"))
+    sums = counted.groupBy(*keys, F.col("_w.start").alias("start_ts"), F.col("_w.end").alias("end_ts")).agg(
+        *[F.sum(v).alias(f"sum_{v}") for v in values]
+    )
+    if state is not None:
+        sums = (
+            sums.unionByName(state.open_windows)
+            .groupBy(*keys, "start_ts", "end_ts")
+            .agg(*[F.sum(f"sum_{v}").alias(f"sum_{v}") for v in values])
+        )
+    max_now = ev.agg(F.max(time).alias("max_event_time"))
+    if state is not None:
+        max_now = max_now.unionByName(state.max_event_time).agg(F.max("max_event_time").alias("max_event_time"))
+    final_wm = max_now.select(F.col("max_event_time") - seconds(delay_s)).scalar()
+    closed = F.coalesce(F.col("end_ts") <= final_wm, F.lit(False))
+    emitted = sums.where(closed)
+    open_windows = sums.where(~closed)
+    return emitted, sums, WindowSumsState(open_windows, max_now)
+
+
+def late_rows(
+    events: DataFrame,
+    batch: str,
+    time: str,
+    size_s: int,
+    slide_s: int,
+    delay_s: int,
+    carry: Sequence[str],
+    late_rule: str = "batch",
+) -> DataFrame:
+    """The (row, window) pairs a watermarked aggregation drops as late."""
+    ev = events.where(F.col(time).isNotNull())
+    x = assign_windows(ev, batch, time, size_s, slide_s, delay_s, late_rule=late_rule)
+    return x.where(F.col("_late")).select(*carry, F.col("_w.start").alias("window_start"))
