@@ -100,6 +100,8 @@ def register_table(
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name.split('.')[0])}")
     if not spark.catalog.tableExists(name):
+        if partition_by and not ddl:
+            ddl = spark.read.parquet(location).schema.toDDL()
         cols = f"({ddl}) " if ddl else ""
         parts = f"PARTITIONED BY ({', '.join(quote_ident(p) for p in partition_by)}) " if partition_by else ""
         spark.sql(f"CREATE TABLE {ident} {cols}USING parquet {parts}LOCATION '{location}'")
