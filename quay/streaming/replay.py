@@ -55,7 +55,7 @@ def batch_watermarks(
     running = F.max("_bmax").over(earlier)
     if prior_max is not None:
         running = F.greatest(running, prior_max)
-    return per_batch.select(batch, (running - seconds(delay_s)).alias("_wm"))
+    return per_batch.select(batch, "_bmax", (running - seconds(delay_s)).alias("_wm"))
 
 
 # Which watermark decides that a row is late:
@@ -90,7 +90,7 @@ def assign_windows(
     late_rule: str = "batch",
 ) -> DataFrame:
     """Each event once per window holding its time, with its batch watermark and a late flag."""
-    wm = batch_watermarks(events, batch, time, delay_s, prior_max, LATE_RULES[late_rule])
+    wm = batch_watermarks(events, batch, time, delay_s, prior_max, LATE_RULES[late_rule]).drop("_bmax")
     x = events.join(wm, batch).withColumn("_w", _window_col(time, size_s, slide_s))
     late = F.coalesce(F.col("_w.end") <= F.col("_wm"), F.lit(False))
     return x.withColumn("_late", late)
@@ -133,7 +133,9 @@ def replay_window_sums(
             .groupBy(*keys, "start_ts", "end_ts")
             .agg(*[F.sum(f"sum_{v}").alias(f"sum_{v}") for v in values])
         )
-    max_now = ev.agg(F.max(time).alias("max_event_time"))
+    # the greatest event time comes from the per-batch maxima, not another pass over the rows
+    per_batch = batch_watermarks(ev, batch, time, delay_s, prior, LATE_RULES[late_rule])
+    max_now = per_batch.agg(F.max("_bmax").alias("max_event_time"))
     if state is not None:
         max_now = max_now.unionByName(state.max_event_time).agg(F.max("max_event_time").alias("max_event_time"))
     final_wm = max_now.select(F.col("max_event_time") - seconds(delay_s)).scalar()
