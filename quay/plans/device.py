@@ -285,7 +285,7 @@ def decode_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return reader.csv(f"{root}/out")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Each constant states one job's result over the raw ``device_records`` table.
 
 _DECODED = r"""

@@ -96,7 +96,7 @@ def nested_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("seq", d.alias("_d")).select("seq", "_d.device", "_d.body", "_d.depth")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 UNESCAPE_TEXT_SQL = r"""
 SELECT seq, replace(replace(replace(replace(decode(data), '\\\"', '"'), '\"', '"'), '"{', '{'), '"}"', '}') AS text

@@ -20,7 +20,7 @@ def split_files(spark: SparkSession, base_dir: str, separator: str = SEPARATOR,
     return parts.select("path", F.col("record_no").cast("int"), F.concat("_rec", F.lit(suffix)).alias("text"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 SPLIT_FILES_SQL = """
 WITH p AS (

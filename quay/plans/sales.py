@@ -380,7 +380,7 @@ def monthly_customers_approx(spark: SparkSession, base_dir: str, rsd: float = 0.
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Each constant states one job's result over the raw tables ``txn_rows`` and
 # ``txn_deletes``; tests compare the Spark job with it.
 

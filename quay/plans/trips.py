@@ -130,7 +130,7 @@ def merged_schema_read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return scan_parquet_merged(spark, paths, order_like=[*TRIP_COLUMNS, "source_file"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 ZONE_DAILY_TOTALS_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS day, pulocationid, count(*) AS n_trips,

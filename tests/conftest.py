@@ -16,8 +16,7 @@ def data_dir(scale: str) -> str:
     return os.path.join(DATA_ROOT, scale)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="quay-tests-")
     session = (
         SparkSession.builder.master("local[4]")
@@ -34,7 +33,12 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
 
 
 def _norm(v):
