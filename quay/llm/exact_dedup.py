@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quay.llm.scratch import Scratch
@@ -72,6 +72,25 @@ def equal_texts(df: DataFrame, key: Column, text: Column) -> DataFrame:
         names = _name(pairs, scratch, f"round-{step}")
 
 
+def _key(id_col: str, text_col: str) -> Column:
+    """The id, and a hash to tell texts apart that share one."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tell"))
+
+
+def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``df`` with one row for each text, that of the largest id; A to Z count as a to z.
+
+    Null texts are empty.  Of rows that repeat id and text, any one stays.
+    """
+    same = equal_texts(df, _key(id_col, text_col), ascii_lower(F.coalesce(F.col(text_col), F.lit(""))))
+    same = Scratch(df.sparkSession, "exact-duplicates").keep(same, "same")
+    kept = same.groupBy("identity").agg(F.max("key").alias("key"))
+    gone = same.join(kept, "key", "left_anti").select(F.col("key").alias("_key"))
+    rest = df.withColumn("_key", _key(id_col, text_col)).join(gone, "_key", "left_anti")
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rest.withColumn("_nth", nth).where("_nth = 1").select(df.columns)
+
+
 def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts that are equal after lower-casing A to Z.
 
@@ -81,7 +100,7 @@ def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     no other; rows that repeat id and text share all results.
     """
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tell"))
+    key = _key(id_col, text_col)
     same = equal_texts(df, key, text)
     rows = df.select(key.alias("key"), F.sha2(text, 256).alias("text_sha256")).join(same, "key", "left")
     rows = Scratch(df.sparkSession, "exact-duplicates").keep(rows, "rows")

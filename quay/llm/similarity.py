@@ -215,6 +215,15 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     )
 
 
+def drop_near_duplicates(df: DataFrame, length: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``df`` with one row of each component of similar documents, that of the smallest id.
+
+    Ids must be unique; rows with a null id stay.
+    """
+    found = similar_documents(df, length, percent, id_col, text_col)
+    return df.join(found.where(F.col("component_id") != F.col(id_col)).select(id_col), id_col, "left_anti").select(df.columns)
+
+
 def document_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near copies among all documents: 4-word shingles, Jaccard similarity of 0.85 and more."""
     return similar_documents(read_table(spark, base_dir, "documents"), 4, 85)
