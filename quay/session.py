@@ -8,7 +8,6 @@ folder, which is also registered as the checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -53,10 +52,7 @@ def work_dir(spark: SparkSession, label: str) -> str:
     or overwrite another run's files.
     """
     safe = re.sub(r"[^A-Za-z0-9_.-]", "_", label)
-    path = f"{checkpoint_root(spark)}/quay-runs/{safe}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/quay-runs/{safe}-{uuid.uuid4().hex[:12]}"
 
 
 def unique_name(prefix: str) -> str:
