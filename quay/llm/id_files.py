@@ -28,13 +28,13 @@ from quay.session import read_table
 BLOCK = 4096
 SEGMENT = 8_000_000
 CONTEXTS = 2048
-#: Weights are parts of 2**16, frequencies parts of 2**20.
-WEIGHT, FREQUENCY = 16, 20
-_TOP, _LEAST, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
+#: Weights are parts of 2**12, frequencies parts of 2**19; both fit into the least span.
+WEIGHT, FREQUENCY = 12, 19
+_LEAST, _WORD = np.uint64(1 << 32), np.uint64(32)
 
 
 def frequencies(levels: np.ndarray) -> np.ndarray:
-    """Bounds of every id in 2**20 parts, from its stored level: 0 for none, else a count on a log scale."""
+    """Bounds of every id in 2**19 parts, from its stored level: 0 for none, else a count on a log scale."""
     share = np.where(levels > 0, 2.0 ** (levels / 8.0), 0)
     room = (1 << FREQUENCY) - np.count_nonzero(levels)
     part = np.floor(share / max(share.sum(), 1) * room).astype(np.int64) + (levels > 0)
@@ -43,51 +43,54 @@ def frequencies(levels: np.ndarray) -> np.ndarray:
 
 
 class Mixer:
-    """The models of several blocks: predictions of order 1 and 2 and their weights."""
+    """The models of several blocks: predictions of order 1 and 2, and their weights.
+
+    A context's entry is the id seen last in it, times 4, plus how often in a row
+    (3 at most) it was right.  For each such streak a block learns its chance.
+    """
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
-        self.last = np.zeros((2, blocks, CONTEXTS), np.uint32)
-        self.streak = np.zeros((2, blocks, CONTEXTS), np.uint8)
-        self.right = np.full((2, blocks, 4), 0.2, np.float32)
+        self.row = np.arange(blocks, dtype=np.int64) * CONTEXTS
+        self.entry = np.zeros((2, blocks * CONTEXTS), np.uint32)
+        self.chance = np.full((2, blocks * 4), 800, np.int32)
         self.before = np.zeros((2, blocks), np.uint32)
 
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For the first ``n`` blocks: ids of order 2 and 1, and where their weights end."""
         one, two = self.before[0, :n], self.before[1, :n]
-        self.n, rows = n, self.rows[:n]
-        self.slot = [((two * np.uint32(0x9E3779B1) ^ one) * np.uint32(0x85EBCA6B)) >> np.uint32(21), (one * np.uint32(0x9E3779B1)) >> np.uint32(21)]
-        self.guess = [self.last[i, rows, s] for i, s in enumerate(self.slot)]
-        self.trust = [self.streak[i, rows, s] for i, s in enumerate(self.slot)]
-        chance = [self.right[i, rows, t] for i, t in enumerate(self.trust)]
-        second = (chance[0] * 65000).astype(np.uint64) + np.uint64(16)
-        first = ((65536 - second.astype(np.float64)) * chance[1] * 0.98).astype(np.uint64) + np.uint64(8)
-        return *self.guess, second, second + np.where(self.guess[0] == self.guess[1], np.uint64(0), first)
+        one = one * np.uint32(0x9E3779B1)
+        self.at = [((two ^ one) * np.uint32(0x85EBCA6B) >> np.uint32(21)) + self.row[:n], (one >> np.uint32(21)) + self.row[:n]]
+        held = [e.take(a) for e, a in zip(self.entry, self.at, strict=True)]
+        self.guess = [h >> np.uint32(2) for h in held]
+        self.streak = [h & np.uint32(3) for h in held]
+        self.cell = [(self.row[:n] >> 9) + s for s in self.streak]
+        self.known = [c.take(a) for c, a in zip(self.chance, self.cell, strict=True)]
+        second = self.known[0] + 4
+        first = second + ((4096 - second) * self.known[1] >> 12) + 1
+        return *self.guess, second.astype(np.uint64), first.astype(np.uint64)
 
     def learn(self, ids: np.ndarray) -> None:
-        rows = self.rows[: self.n]
-        for i, slot in enumerate(self.slot):
-            hit, trust = self.guess[i] == ids, self.trust[i]
-            self.right[i, rows, trust] += (hit - self.right[i, rows, trust]) * np.float32(0.03)
-            self.streak[i, rows, slot] = np.where(hit, np.minimum(trust + 1, 3), 0)
-            self.last[i, rows, slot] = ids
-        self.before[1, : self.n] = self.before[0, : self.n]
-        self.before[0, : self.n] = ids
-
-
-def _shift(low: np.ndarray, span: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the blocks whose next 16 bits are settled, until every span is wide enough again."""
-    at = np.arange(len(low))
-    while len(at):
-        a, s = low[at], span[at]
-        same = (a ^ (a + s)) < _TOP
-        narrow = ~same & (s < _LEAST)
-        span[at[narrow]] = (~a[narrow] + np.uint64(1)) & (_LEAST - np.uint64(1))
-        at = at[same | narrow]
-        if len(at):
-            yield at
-            low[at] <<= _WORD
-            span[at] <<= _WORD
+        for i in (0, 1):
+            hit = self.guess[i] == ids
+            self.chance[i][self.cell[i]] = self.known[i] + (hit * np.int32(3960) - self.known[i] >> 5)
+            self.entry[i][self.at[i]] = (ids << np.uint32(2)) + np.minimum(self.streak[i] + np.uint32(1), np.uint32(3)) * hit
+        self.before[1, : len(ids)] = self.before[0, : len(ids)]
+        self.before[0, : len(ids)] = ids
+
+
+def _narrow(low: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """The blocks whose next 32 bits must go out; where these aren't settled yet, the span is cut so that they are."""
+    at = np.flatnonzero(span < _LEAST)
+    a, s = low[at], span[at]
+    span[at] = np.where((a ^ (a + s)) < _LEAST, s, (~a + np.uint64(1)) & (_LEAST - np.uint64(1)))
+    return at
+
+
+def _take_part(low, span, begin, end) -> None:
+    """Narrow every span to the part of the weights from ``begin`` to ``end``."""
+    unit = span >> np.uint64(WEIGHT)
+    low += unit * begin
+    span[:] = unit * (end - begin)
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -96,12 +99,11 @@ def encode_ids(ids: np.ndarray) -> bytes:
     count = np.bincount(ids)
     levels = np.where(count > 0, np.maximum(1, np.round(8 * np.log2(np.maximum(count, 1)))), 0).astype(np.uint8)
     bounds = frequencies(levels)
-    grid = np.zeros((BLOCK, blocks), np.uint32)
     padded = np.zeros(blocks * BLOCK, np.uint32)
     padded[: len(ids)] = ids
-    grid[:] = padded.reshape(blocks, BLOCK).T
+    grid = np.ascontiguousarray(padded.reshape(blocks, BLOCK).T)
     mixer, low, span = Mixer(blocks), np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-    out, size = np.zeros((blocks, 4 * BLOCK + 4), np.uint16), np.zeros(blocks, np.int64)
+    out, size = np.zeros((blocks, BLOCK + 4), np.uint32), np.zeros(blocks, np.int64)
     short = len(ids) - (blocks - 1) * BLOCK
     for t in range(BLOCK):
         n = blocks if t < short else blocks - 1
@@ -110,26 +112,26 @@ def encode_ids(ids: np.ndarray) -> bytes:
         x, a, s = grid[t, :n], low[:n], span[:n]
         second, first, w2, w1 = mixer.predict(n)
         is2, is1 = x == second, x == first
-        unit = s >> np.uint64(WEIGHT)
         begin = np.where(is2, np.uint64(0), np.where(is1, w2, w1))
-        end = np.where(is2, w2, np.where(is1, w1, np.uint64(1 << WEIGHT)))
-        a += unit * begin
-        s[:] = unit * (end - begin)
+        _take_part(a, s, begin, np.where(is2, w2, np.where(is1, w1, np.uint64(1 << WEIGHT))))
         rare = np.flatnonzero(~(is2 | is1))
-        unit = s[rare] >> np.uint64(FREQUENCY)
-        a[rare] += unit * bounds[x[rare]]
-        s[rare] = unit * (bounds[x[rare] + 1] - bounds[x[rare]])
-        for at in _shift(a, s):
-            out[at, size[at]] = a[at] >> np.uint64(48)
-            size[at] += 1
+        unit, own = s[rare] >> np.uint64(FREQUENCY), x[rare]
+        left = bounds[own]
+        a[rare] += unit * left
+        s[rare] = unit * (bounds[own + 1] - left)
+        at = _narrow(a, s)
+        out[at, size[at]] = a[at] >> _WORD
+        size[at] += 1
+        a[at] <<= _WORD
+        s[at] <<= _WORD
         mixer.learn(x)
-    for i in range(4):
-        out[np.arange(blocks), size + i] = low >> np.uint64(48 - 16 * i) & np.uint64(0xFFFF)
-    size += 4
+    for i in range(2):
+        out[np.arange(blocks), size + i] = low >> np.uint64(32 - 32 * i) & np.uint64(0xFFFFFFFF)
+    size += 2
     sums = [zlib.crc32(ids[i * BLOCK : (i + 1) * BLOCK].astype("<u4").tobytes()) for i in range(blocks)]
     table = zlib.compress(levels.tobytes(), 1)
     head = np.array([len(ids), len(table)], "<u8").tobytes() + table
-    body = b"".join(row[:n].astype("<u2").tobytes() for row, n in zip(out, size, strict=True))
+    body = b"".join(row[:n].astype("<u4").tobytes() for row, n in zip(out, size, strict=True))
     return head + size.astype("<u4").tobytes() + np.array(sums, "<u4").tobytes() + body
 
 
@@ -138,13 +140,13 @@ def decode_ids(data: bytes) -> np.ndarray:
     total, table = np.frombuffer(data, "<u8", 2).astype(int)
     blocks, at = -(-total // BLOCK), 16 + table
     bounds = frequencies(np.frombuffer(zlib.decompress(data[16:at]), np.uint8))
+    id_at = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32), np.diff(bounds).astype(np.int64))
     size, sums = np.frombuffer(data, "<u4", 2 * blocks, at).reshape(2, -1).astype(np.int64)
-    words = np.append(np.frombuffer(data, "<u2", offset=at + 8 * blocks), np.zeros(8, np.uint16)).astype(np.uint64)
+    words = np.append(np.frombuffer(data, "<u4", offset=at + 8 * blocks), np.zeros(8, np.uint32)).astype(np.uint64)
     place = np.cumsum(size) - size
-    low, span, code = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64), np.zeros(blocks, np.uint64)
-    for _ in range(4):
-        code = code << _WORD | words[place]
-        place += 1
+    low, span = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
+    code = words[place] << _WORD | words[place + 1]
+    place += 2
     mixer, grid, short = Mixer(blocks), np.zeros((BLOCK, blocks), np.uint32), total - (blocks - 1) * BLOCK
     for t in range(BLOCK):
         n = blocks if t < short else blocks - 1
@@ -152,24 +154,24 @@ def decode_ids(data: bytes) -> np.ndarray:
             break
         a, s, c = low[:n], span[:n], code[:n]
         second, first, w2, w1 = mixer.predict(n)
-        unit = s >> np.uint64(WEIGHT)
-        part = np.minimum((c - a) // unit, np.uint64((1 << WEIGHT) - 1))
+        part = (c - a) // (s >> np.uint64(WEIGHT))
         is2, is1 = part < w2, part < w1
         begin = np.where(is2, np.uint64(0), np.where(is1, w2, w1))
-        end = np.where(is2, w2, np.where(is1, w1, np.uint64(1 << WEIGHT)))
-        a += unit * begin
-        s[:] = unit * (end - begin)
+        _take_part(a, s, begin, np.where(is2, w2, np.where(is1, w1, np.uint64(1 << WEIGHT))))
         x = np.where(is2, second, first)
-        rare = np.flatnonzero(~is1 & ~is2)
+        rare = np.flatnonzero(~is1)
         unit = s[rare] >> np.uint64(FREQUENCY)
         part = np.minimum((c[rare] - a[rare]) // unit, np.uint64((1 << FREQUENCY) - 1))
-        found = np.searchsorted(bounds, part, "right") - 1
+        found = id_at[part]
+        left = bounds[found]
         x[rare] = found
-        a[rare] += unit * bounds[found]
-        s[rare] = unit * (bounds[found + 1] - bounds[found])
-        for at in _shift(a, s):
-            c[at] = c[at] << _WORD | words[np.minimum(place[at], len(words) - 1)]
-            place[at] += 1
+        a[rare] += unit * left
+        s[rare] = unit * (bounds[found + 1] - left)
+        at = _narrow(a, s)
+        a[at] <<= _WORD
+        s[at] <<= _WORD
+        c[at] = c[at] << _WORD | words[np.minimum(place[at], len(words) - 1)]
+        place[at] += 1
         mixer.learn(x)
         grid[t, :n] = x
     ids = grid.T.reshape(-1)[:total]
