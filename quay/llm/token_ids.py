@@ -12,6 +12,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+
+
 def _space_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places of single spaces that begin a piece."""
     at = np.flatnonzero(data == 0x20)
@@ -51,6 +62,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.keeps_space = json.loads(Path(path).read_text())["normalizer"] is None
         self.vocabulary = self.tokenizer.get_vocab_size()
         self._forget()
@@ -74,18 +86,43 @@ class Encoder:
             todo = todo[(held != codes[todo]) & (held != 0)]
         return slot, self.codes[slot] == codes
 
+    def _one_word(self, piece: str) -> list[int] | None:
+        """Ids of a word of Latin letters and a stop or comma after it; no rule changes such a piece but for its case."""
+        stop = piece[-1] if piece[-1] in ".," else ""
+        word = piece[: len(piece) - len(stop)]
+        letters = word[1:] if self.keeps_space and word[:1] == " " else word
+        if not letters.isalpha() or max(letters) > "\u024f":
+            return None
+        if not self.keeps_space:
+            word = word.lower()
+            if not word.isalpha():
+                return None
+        if not (word.isascii() and word.isalpha()):
+            word = word.encode().decode("latin-1").translate(_LETTERS)
+        ids = [t.id for t in self.model.tokenize(word)]
+        return ids + [t.id for t in self.model.tokenize(stop)] if stop else ids
+
     def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> None:
-        got = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
-        for code, ids in zip(codes, (e.ids for e in got), strict=True):
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            at = int(code >> np.uint64(20)) & (self.slots - 1)
-            while self.codes[at]:
-                at = (at + 1) & (self.slots - 1)
-            self.codes[at], self.place[at], self.size[at] = code, self.used, len(ids)
-            self.used += len(ids)
-            self.known += 1
+        pieces = [p.decode("utf-8", "replace") for p in pieces]
+        known = [self._one_word(p) for p in pieces]
+        rest = [i for i, ids in enumerate(known) if ids is None]
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast([pieces[i] for i in rest], add_special_tokens=False), strict=True):
+            known[i] = e.ids
+        size = np.fromiter(map(len, known), np.int64, len(known))
+        ids = np.fromiter(chain.from_iterable(known), np.uint32, size.sum())
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        place = self.used + np.cumsum(size) - size
+        todo = np.arange(len(codes))
+        while len(todo):  # codes after one slot take turns
+            slot, _ = self._find(codes[todo])
+            self.codes[slot] = codes[todo]
+            won = self.codes[slot] == codes[todo]
+            self.place[slot[won]], self.size[slot[won]] = place[todo[won]], size[todo[won]]
+            todo = todo[~won]
+        self.used += len(ids)
+        self.known += len(codes)
 
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         if not self.keeps_space:

@@ -45,7 +45,7 @@ def powers(base: int, n: int) -> np.ndarray:
     known = _powers.get(base, np.ones(1, np.uint64))
     while len(known) < n:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
-    _powers[base] = known[: BLOCK + 1]
+    _powers[base] = known[: 2 * BLOCK]
     return known[:n]
 
 
