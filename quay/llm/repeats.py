@@ -27,19 +27,24 @@ from quay.llm.slices import shared_codes, slice_bits
 from quay.llm.words import Words, mix, ranges, runs, word_groups
 from quay.session import read_table
 
-#: A window loses at most 1, 2 and 4 words a side in three rounds of merging.
-ROUNDS = 3
-LOST = 2 * ((1 << ROUNDS) - 1)
 
+def rounds_for(window: int) -> int:
+    """How often symbols may merge so that any window keeps two of them whole.
 
-def recompress(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    Round r makes symbols of up to 2**r words, and a window loses one of those
+    before it at either end: 1, 2, 4 and so on.
+    """
+    return ((window + 2) // 4).bit_length() - 1
+
+
+def recompress(words: Words, rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Names, first words and lengths of the symbols after all rounds; none crosses documents."""
     name, begin = words.code, np.arange(len(words))
     size = np.ones(len(name), np.int64)
     last = np.zeros(len(name) + 1, bool)
     last[words.first[1:] - 1] = True  # without words, this marks a place that isn't used
-    for round_ in range(1, ROUNDS + 1):
-        kind = mix(name + np.uint64(round_)) & np.uint64(1)
+    for number in range(1, rounds + 1):
+        kind = mix(name + np.uint64(number)) & np.uint64(1)
         join = (kind[:-1] == 0) & (kind[1:] == 1) & ~last[begin[:-1] + size[:-1] - 1]
         left = np.flatnonzero(join)
         name, size = name.copy(), size.copy()
@@ -54,13 +59,14 @@ def recompress(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbol pairs that mark every window: two equal windows hold an equal one at the same place.
 
-    Among the pairs inside each stretch of ``window - LOST`` words from a symbol's
-    start, the longest is taken.  Returns names, first words and lengths.
+    Among the pairs inside each stretch from a symbol's start that a window is sure
+    to keep, the longest is taken.  Returns names, first words and lengths.
     """
-    name, begin, size = recompress(words)
+    rounds = rounds_for(window)
+    name, begin, size = recompress(words, rounds)
     if len(name) < 2:
         return name[:0], begin[:0], size[:0]
-    reach, left = window - LOST, words.left()[begin]
+    reach, left = window + 2 - (2 << rounds), words.left()[begin]
     pair = mix(name[:-1] * np.uint64(0xA0761D6478BD642F) + name[1:])
     end = begin[1:] + size[1:]
     rank = (end - begin[:-1]).astype(np.uint64) << np.uint64(56) | pair >> np.uint64(8)
@@ -225,7 +231,7 @@ def remove_repeats(df: DataFrame, window: int = 35, id_col: str = "doc_id", text
     other words with one space between) and ``removed`` (first word and the word
     after the last of each removed stretch, in turn).  Words are split at ASCII
     white space and compared as they are.  Null and empty texts have no words.
-    Rows that repeat an id and a text each count; ``window`` is 16 at least.
+    Rows that repeat an id and a text each count.  ``window`` is 2 at least.
     """
     scratch = Scratch(df.sparkSession, "repeats")
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tell"))
