@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.llm.scratch import Scratch
-from quay.llm.slices import shared_codes, slice_bits
+from quay.llm.slices import count_codes, group_numbers, joined_totals, once, slice_bits
 from quay.llm.words import Words, mix, ranges, runs, word_groups
 from quay.session import read_table
 
@@ -87,12 +86,6 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return pair[at], begin[at], end[at] - begin[at]
 
 
-def _once(codes: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Sorted codes, which of them occur more than once, and the place of each input code."""
-    code, at, n = np.unique(codes, return_inverse=True, return_counts=True)
-    return code.tobytes(), (n > 1).astype(np.uint8).tobytes(), at.astype(np.int32).tobytes()
-
-
 def _joined(words: Words, doc: int, keep: np.ndarray | None = None) -> str:
     """SHA-256 of a document's kept words with one space between."""
     a, b = words.first[doc], words.first[doc + 1]
@@ -107,26 +100,18 @@ def _joined(words: Words, doc: int, keep: np.ndarray | None = None) -> str:
     return hashlib.sha256(text[:-1].tobytes()).hexdigest()
 
 
-def _number() -> Iterator[int]:
-    """Ids for the groups of a task that no other task gives."""
-    at = TaskContext.get().partitionId() << 32
-    while True:
-        yield at
-        at += 1
-
-
 def _mark(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = _number()
+        number = group_numbers()
         for batch in batches:
             row = 0
             for words in word_groups(batch.column(1)):
                 name, begin, size = anchors(words, window)
                 docs = len(words.first) - 1
-                codes, many, at = _once(name)
+                codes, counts, at = once(name)
                 doc = np.searchsorted(words.first, begin, "right") - 1
                 table = [
-                    [next(number)], [codes], [many], [at], [doc.astype(np.int32).tobytes()],
+                    [next(number)], [codes], [counts], [at], [doc.astype(np.int32).tobytes()],
                     [(begin - words.first[doc]).astype(np.int32).tobytes()], [size.astype(np.uint8).tobytes()],
                     [batch.column(0).slice(row, docs).to_pylist()], [np.diff(words.first).tolist()], [[_joined(words, d) for d in range(docs)]],
                 ]
@@ -137,7 +122,7 @@ def _mark(window: int):
     return run
 
 
-MARKS = ["gid", "codes", "many", "at", "doc", "begin", "size", "key", "n_words", "sha"]
+MARKS = ["gid", "codes", "counts", "at", "doc", "begin", "size", "key", "n_words", "sha"]
 
 
 def _candidates(window: int):
@@ -146,7 +131,7 @@ def _candidates(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shared = np.frombuffer(b"".join(row["flags"] or ()), np.uint8).astype(bool)
+                shared = joined_totals(row["totals"]) > 1
                 hit = shared[np.frombuffer(row["at"], np.int32)] if len(shared) else np.zeros(0, bool)
                 doc, begin = (np.frombuffer(row[c], np.int32)[hit] for c in ("doc", "begin"))
                 size = np.frombuffer(row["size"], np.uint8)[hit]
@@ -170,7 +155,7 @@ def _windows(window: int):
     """Codes of all candidate windows, some documents a row, with their texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = _number()
+        number = group_numbers()
         for batch in batches:
             row = 0
             for words in word_groups(batch.column(1), limit=4 << 20):
@@ -181,17 +166,17 @@ def _windows(window: int):
                     np.add.at(edge, spans[:, 0], 1)
                     np.add.at(edge, np.minimum(spans[:, 1], len(words)), -1)
                 start = np.flatnonzero((np.cumsum(edge[:-1]) > 0) & (words.left() >= window))
-                codes, many, at = _once(runs(words.code, window)[start])
+                codes, counts, at = once(runs(words.code, window)[start])
                 keys, texts = (batch.column(i).slice(row, docs) for i in (0, 1))
                 kinds = [pa.int64(), *[pa.binary()] * 4, pa.list_(keys.type), pa.list_(pa.string())]
-                table = [next(number), codes, many, at, start.astype(np.int32).tobytes(), keys.to_pylist(), texts.to_pylist()]
+                table = [next(number), codes, counts, at, start.astype(np.int32).tobytes(), keys.to_pylist(), texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(table, kinds, strict=True)], names=WINDOWS)
                 row += docs
 
     return run
 
 
-WINDOWS = ["gid", "codes", "many", "at", "start", "key", "text"]
+WINDOWS = ["gid", "codes", "counts", "at", "start", "key", "text"]
 
 
 def _remove(window: int):
@@ -200,7 +185,7 @@ def _remove(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shared = np.frombuffer(b"".join(row["flags"] or ()), np.uint8).astype(bool)
+                shared = joined_totals(row["totals"]) > 1
                 at, start = (np.frombuffer(row[c], np.int32) for c in ("at", "start"))
                 start = start[shared[at]] if len(at) else start
                 for words in word_groups(pa.array(row["text"], pa.string()), limit=1 << 62):
@@ -237,17 +222,17 @@ def remove_repeats(df: DataFrame, window: int = 35, id_col: str = "doc_id", text
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tell"))
     docs = df.select(key.alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
     bits, kind = slice_bits(docs, "text"), f"struct<id: {dict(df.dtypes)[id_col]}, tell: long>"
-    schema = f"gid long, codes binary, many binary, at binary, doc binary, begin binary, size binary, key array<{kind}>, n_words array<long>, sha array<string>"
+    schema = f"gid long, codes binary, counts binary, at binary, doc binary, begin binary, size binary, key array<{kind}>, n_words array<long>, sha array<string>"
     marks = scratch.keep(docs.mapInArrow(_mark(window), schema), "marks")
-    flagged = marks.drop("codes", "many").join(shared_codes(marks, bits), "gid", "left")
+    flagged = marks.drop("codes", "counts").join(count_codes(marks, bits), "gid", "left")
     found = scratch.keep(flagged.mapInArrow(_candidates(window), f"key {kind}, n_words long, sha string, spans binary"), "found")
     scratch.drop("marks")
 
     # Rows that repeat id and text have the same spans.
     spans = found.where("spans is not null").groupBy("key").agg(F.first("spans").alias("spans"))
-    schema = f"gid long, codes binary, many binary, at binary, start binary, key array<{kind}>, text array<string>"
+    schema = f"gid long, codes binary, counts binary, at binary, start binary, key array<{kind}>, text array<string>"
     windows = scratch.keep(docs.join(spans, "key").mapInArrow(_windows(window), schema), "windows")
-    flagged = windows.drop("codes", "many").join(shared_codes(windows, bits), "gid", "left")
+    flagged = windows.drop("codes", "counts").join(count_codes(windows, bits), "gid", "left")
     changed = flagged.mapInArrow(_remove(window), f"key {kind}, n_removed long, kept string, removed array<long>")
     changed = scratch.keep(changed.where("n_removed > 0").dropDuplicates(["key"]), "changed")
     scratch.drop("windows")

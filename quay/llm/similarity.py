@@ -7,8 +7,9 @@ read through.
 
 Similar documents first meet by signatures.  The range of shingle hashes is cut
 into more parts than two similar documents of a size can differ in, so they agree
-in one part at least, and a part's content is a signature.  Documents joined by
-shared signatures are searched together.
+in one part at least, and a part's content is a signature.  Most documents share
+none and are done.  The others' shingles are counted; two similar documents share
+one of their n - T + 1 rarest, and those who do are searched together.
 """
 
 from __future__ import annotations
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 
 from quay.llm.components import components
 from quay.llm.scratch import Scratch
-from quay.llm.slices import cut, slice_bits
+from quay.llm.slices import count_codes, cut, group_numbers, joined_totals, once, slice_bits
 from quay.llm.words import Words, mix, ranges, runs, signed, word_groups
 from quay.session import read_table
 
 #: Sizes of one level differ by this factor at most.
 LEVEL = 1.4
 #: Shingles searched in one task; a larger bundle is cut into blocks, and each pair of blocks is a task.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 
 
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -59,14 +60,17 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = (100 - percent) * 2 * most // (100 + percent)
         if not differ:
             continue  # only equal sets are similar
-        parts = differ + 2 + differ // 10
+        parts = differ + 2 + differ // 2
         part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
-        held = part[first]
-        content = np.add.reduceat(mix(shingles), first)
+        held, content = part[first], np.add.reduceat(mix(shingles), first)
+        size = np.diff(first, append=n)
         if len(held) <= differ:  # the agreeing parts may all be empty
             empty = np.setdiff1d(np.arange(parts), held)
             held, content = np.append(held, empty), np.append(content, np.zeros(len(empty), np.uint64))
+        else:  # more than can differ have this many shingles, so one of them agrees
+            large = size >= np.sort(size)[-differ - 1]
+            held, content = held[large], content[large]
         out.append(mix(content + np.uint64(level << 40) + held.astype(np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)))
     return np.concatenate(out) if out else shingles[:0]
 
@@ -80,20 +84,60 @@ def _describe(length: int):
     return F.arrow_udf(run, "struct<n: long, code: long>")
 
 
-def _deal_signatures(length: int, percent: int, bits: int):
-    """Signatures and their sets' codes, by slice of the signature."""
+def _dealt(found: list[tuple[np.ndarray, int]], bits: int) -> Iterator[pa.RecordBatch]:
+    """Codes of several sets and the sets they belong to, by slice of the code."""
+    code = np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in found)])
+    owner = np.repeat(np.array([c for _, c in found], np.uint64), [len(s) for s, _ in found])
+    order = np.argsort(code)
+    code, owner = code[order], owner[order]
+    rows = [(i, code[a:b].tobytes(), owner[a:b].tobytes()) for i, a, b in cut(code, bits)]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners"])
+
+
+DEALT = "slice long, codes binary, owners binary"
 
+
+def _deal_signatures(length: int, percent: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_groups(batch.column(0), fold_case=True):
-                found = [(signatures(s, percent), set_code(s)) for s in shingle_sets(words, length) if len(s)]
-                code = np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in found)])
-                owner = np.repeat(np.array([c for _, c in found], np.uint64), [len(s) for s, _ in found])
-                order = np.argsort(code)
-                code, owner = code[order], owner[order]
-                rows = [(i, code[a:b].tobytes(), owner[a:b].tobytes()) for i, a, b in cut(code, bits)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners"])
+                yield from _dealt([(signatures(s, percent), set_code(s)) for s in shingle_sets(words, length) if len(s)], bits)
+
+    return run
+
+
+def _group_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some sets a row, with their distinct shingles and how often these occur there."""
+    number = group_numbers()
+    for batch in batches:
+        row = 0
+        while row < len(batch):
+            held, owners = [], []
+            while row < len(batch) and sum(map(len, held)) < BLOCK // 4:
+                owners.append(batch.column(0)[row].as_py())
+                held.append(np.frombuffer(batch.column(1)[row].as_py(), np.uint64))
+                row += 1
+            codes, counts, at = once(np.concatenate(held))
+            table = [next(number), codes, counts, at, owners, [len(s) for s in held]]
+            kinds = [pa.int64(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 2]
+            yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(table, kinds, strict=True)], names=["gid", "codes", "counts", "at", "owners", "sizes"])
+
+
+def _deal_rarest(percent: int, bits: int):
+    """The rarest shingles of each set: of two similar sets, one of them at least is shared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                codes, at = np.frombuffer(row["codes"], np.uint64), np.frombuffer(row["at"], np.int32)
+                totals, found, begin = joined_totals(row["totals"]), [], 0
+                for owner, n in zip(row["owners"], row["sizes"], strict=True):
+                    own = np.sort(at[begin : begin + n])
+                    begin += n
+                    own = own[np.argsort(totals[own], kind="stable")][: n - -(-percent * n // 100) + 1]
+                    found.append((codes[own[totals[own] > 1]], owner % (1 << 64)))
+                yield from _dealt(found, bits)
 
     return run
 
@@ -181,15 +225,12 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     rows = scratch.keep(texts.select("id", _describe(length)("text").alias("s")).select("id", "s.n", "s.code"), "rows")
 
     bits = slice_bits(texts, "text")
-    dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits), "slice long, codes binary, owners binary")
-    near = components(dealt.groupBy("slice").applyInPandas(_meet, "a long, b long"), scratch, "near")
-    near = scratch.keep(near, "bundles")
+    dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits), DEALT)
+    near = dealt.groupBy("slice").applyInPandas(_meet, "a long, b long")
+    near = scratch.keep(near.select(F.explode(F.array("a", "b")).alias("own")).distinct(), "near")
 
-    # One row of each set that has a neighbour, with its bundle and that one's size.
-    one = rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    one = one.join(near, one["code"] == near["node"]).select("code", "id", "n", F.col("root").alias("bundle"))
-    blocks = F.ceil(F.col("total") / BLOCK).cast("int")
-    one = one.join(one.groupBy("bundle").agg(F.sum("n").alias("total")), "bundle").select("code", "id", "bundle", blocks.alias("blocks"))
+    # One row of each set that shares a signature, with its shingles.
+    one = rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id", "own")
 
     @F.arrow_udf("struct<code: long, shingles: binary>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -197,11 +238,20 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
         codes = signed(np.array([set_code(s) for s in sets], np.uint64))
         return pa.StructArray.from_arrays([pa.array(codes), pa.array([s.tobytes() for s in sets], pa.binary())], ["code", "shingles"])
 
-    held = texts.join(one.select("id", F.col("code").alias("own"), "bundle", "blocks"), texts["id"].eqNullSafe(one["id"]))
-    held = held.select("own", "bundle", "blocks", shingles("text").alias("s")).where("own = s.code").dropDuplicates(["own"])
-    mine = F.pmod(F.xxhash64("own"), F.col("blocks"))
+    held = texts.join(one, texts["id"].eqNullSafe(one["id"])).select("own", shingles("text").alias("s"))
+    held = scratch.keep(held.where("own = s.code").select("own", "s.shingles"), "sets").dropDuplicates(["own"])
+    schema = "gid long, codes binary, counts binary, at binary, owners array<long>, sizes array<long>"
+    groups = scratch.keep(held.mapInArrow(_group_sets, schema), "groups")
+    counted = groups.drop("counts").join(count_codes(groups, bits), "gid")
+    edges = counted.mapInArrow(_deal_rarest(percent, bits), DEALT).groupBy("slice").applyInPandas(_meet, "a long, b long")
+    bundles = scratch.keep(components(edges, scratch, "bundle"), "bundles")
+    scratch.drop("groups")
+
+    held = held.join(bundles, F.col("own") == F.col("node")).select(F.col("own").alias("code"), "shingles", F.col("root").alias("bundle"))
+    size = held.groupBy("bundle").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK)).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("code"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    held = held.select(F.col("own").alias("code"), "s.shingles", "bundle", mine.alias("mine"), other.alias("other"))
+    held = held.join(size, "bundle").select("code", "shingles", "bundle", mine.alias("mine"), other.alias("other"))
     pair = (F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
     links = held.groupBy("bundle", *pair).applyInPandas(_search(percent), "a long, b long")
     joined = components(links, scratch, "links").withColumnRenamed("node", "code")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,37 +32,55 @@ def cut(codes: np.ndarray, bits: int) -> Iterator[tuple[int, int, int]]:
     return ((i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a)
 
 
-def shared_codes(groups: DataFrame, bits: int) -> DataFrame:
-    """For each row of ``groups``, which of its codes occur more than once in all rows.
+def count_codes(groups: DataFrame, bits: int) -> DataFrame:
+    """For each row of ``groups``, how often its codes occur in all rows together.
 
     ``groups`` has ``gid`` (unique), ``codes`` (sorted, each once, 64-bit) and
-    ``many`` (a byte for each code: 1 if it occurs more than once there).  Returns
-    ``gid`` and ``flags``, a byte for each code.
+    ``counts`` (how often each occurs there, 32-bit).  Returns ``gid`` and
+    ``totals``, parts that joined hold a 32-bit number for each code.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for gid, codes, many in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for gid, codes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 codes = np.frombuffer(codes, np.uint64)
-                rows = [(i, gid, codes[a:b].tobytes(), many[a:b]) for i, a, b in cut(codes, bits)]
+                rows = [(i, gid, codes[a:b].tobytes(), counts[4 * a : 4 * b]) for i, a, b in cut(codes, bits)]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "gid", "codes", "many"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "gid", "codes", "counts"])
 
-    def flag(rows):
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
         codes = np.frombuffer(b"".join(rows["codes"]), np.uint64)
         _, at = np.unique(codes, return_inverse=True)
-        total = np.bincount(at, 1 + np.frombuffer(b"".join(rows["many"]), np.uint8))
-        flags = (total[at] > 1).astype(np.uint8)
-        ends = np.cumsum(rows["many"].str.len())
+        totals = np.bincount(at, np.frombuffer(b"".join(rows["counts"]), np.uint32))[at].astype(np.uint32)
+        ends = np.cumsum(rows["counts"].str.len()) // 4
         rows = rows[["gid", "slice"]].copy()
-        rows["flags"] = [flags[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        rows["totals"] = [totals[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
         return rows
 
-    dealt = groups.select("gid", "codes", "many").mapInArrow(deal, "slice long, gid long, codes binary, many binary")
-    found = dealt.groupBy("slice").applyInPandas(flag, "gid long, slice long, flags binary")
-    return found.groupBy("gid").agg(_in_order(F.struct("slice", "flags")).alias("flags"))
+    dealt = groups.select("gid", "codes", "counts").mapInArrow(deal, "slice long, gid long, codes binary, counts binary")
+    found = dealt.groupBy("slice").applyInPandas(total, "gid long, slice long, totals binary")
+    return found.groupBy("gid").agg(_in_order(F.struct("slice", "totals")).alias("totals"))
+
+
+def once(codes: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Sorted codes, how often each occurs, and the place of each input code among them."""
+    code, at, n = np.unique(codes, return_inverse=True, return_counts=True)
+    return code.tobytes(), n.astype(np.uint32).tobytes(), at.astype(np.int32).tobytes()
+
+
+def joined_totals(parts: list[bytes] | None) -> np.ndarray:
+    """Totals of one row's codes."""
+    return np.frombuffer(b"".join(parts or ()), np.uint32)
+
+
+def group_numbers() -> Iterator[int]:
+    """Ids for the groups of a task that no other task gives."""
+    at = TaskContext.get().partitionId() << 32
+    while True:
+        yield at
+        at += 1
 
 
 def _in_order(parts: Column) -> Column:
     """A row's parts in slice order, as an array."""
-    return F.transform(F.array_sort(F.collect_list(parts)), lambda p: p["flags"])
+    return F.transform(F.array_sort(F.collect_list(parts)), lambda p: p["totals"])

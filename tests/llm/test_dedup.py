@@ -68,7 +68,7 @@ def linked(sets, percent):
     return [find(i) for i in range(len(sets))]
 
 
-@pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 4_000_000), (2, 70, 300)])
+@pytest.mark.parametrize(("n", "percent", "block"), [(4, 85, 1_000_000), (2, 70, 300)])
 def test_similar_documents_match_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr("quay.llm.similarity.BLOCK", block)
     rows = [(i, t) for i, t in texts(120, seed=n) if i is not None]
