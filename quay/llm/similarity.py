@@ -85,17 +85,18 @@ def _describe(length: int):
 
 
 def _dealt(found: list[tuple[np.ndarray, int]], bits: int) -> Iterator[pa.RecordBatch]:
-    """Codes of several sets and the sets they belong to, by slice of the code."""
+    """Codes of several sets and the sets they belong to (a place in ``sets``), by slice of the code."""
     code = np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in found)])
-    owner = np.repeat(np.array([c for _, c in found], np.uint64), [len(s) for s, _ in found])
+    owner = np.repeat(np.arange(len(found), dtype=np.uint32), [len(s) for s, _ in found])
     order = np.argsort(code)
     code, owner = code[order], owner[order]
-    rows = [(i, code[a:b].tobytes(), owner[a:b].tobytes()) for i, a, b in cut(code, bits)]
+    sets = np.array([c for _, c in found], np.uint64).tobytes()
+    rows = [(i, code[a:b].tobytes(), owner[a:b].tobytes(), sets) for i, a, b in cut(code, bits)]
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners", "sets"])
 
 
-DEALT = "slice long, codes binary, owners binary"
+DEALT = "slice long, codes binary, owners binary, sets binary"
 
 
 def _deal_signatures(length: int, percent: int, bits: int):
@@ -142,18 +143,30 @@ def _deal_rarest(percent: int, bits: int):
     return run
 
 
-def _meet(rows: pd.DataFrame) -> pd.DataFrame:
-    """Join all sets with one signature to the first of them."""
+def _owned(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For each code of a slice, its set and the first set that has it too."""
     code = np.frombuffer(b"".join(rows["codes"]), np.uint64)
-    owner = np.frombuffer(b"".join(rows["owners"]), np.int64)
+    sets = [np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint32)] for s, o in zip(rows["sets"], rows["owners"], strict=True)]
+    owner = np.concatenate(sets)
     order = np.lexsort((owner, code))
     code, owner = code[order], owner[order]
     first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
-    least = np.repeat(owner[first], np.diff(np.append(first, len(code))))
+    return owner, np.repeat(owner[first], np.diff(np.append(first, len(code))))
+
+
+def _meet(rows: pd.DataFrame) -> pd.DataFrame:
+    """Join all sets with one code to the first of them."""
+    owner, least = _owned(rows)
     edges = np.unique(np.stack([owner, least], 1)[owner != least], axis=0)
     return pd.DataFrame({"a": edges[:, 0], "b": edges[:, 1]})
 
 
+def _not_alone(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sets that share a code with another one."""
+    owner, least = _owned(rows)
+    return pd.DataFrame({"own": np.unique(np.concatenate([owner[owner != least], least[owner != least]]))})
+
+
 class Links:
     """Which documents are joined so far."""
 
@@ -226,8 +239,7 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
 
     bits = slice_bits(texts, "text")
     dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits), DEALT)
-    near = dealt.groupBy("slice").applyInPandas(_meet, "a long, b long")
-    near = scratch.keep(near.select(F.explode(F.array("a", "b")).alias("own")).distinct(), "near")
+    near = scratch.keep(dealt.groupBy("slice").applyInPandas(_not_alone, "own long").distinct(), "near")
 
     # One row of each set that shares a signature, with its shingles.
     one = rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id", "own")
