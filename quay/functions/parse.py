@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end: ``$`` also matches before a last line break.
 # An optional minus sign, digits, and optionally a point with one or two digits.
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # An optional minus sign and digits, optionally followed by '.0'.
-INT_TEXT_PATTERN = r"^-?[0-9]+(\.0)?$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^-?[0-9]+(\.0)?\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(x: Column | str) -> Column:
@@ -30,8 +31,8 @@ def parse_cents(s: Column | str) -> Column:
 def parse_date_dual(s: Column | str) -> Column:
     """A calendar date from ``yyyy-MM-dd`` or ``dd/MM/yyyy`` text, else NULL."""
     c = _c(s)
-    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
-    dmy = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(c, "dd/MM/yyyy"))
+    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+    dmy = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(c, "dd/MM/yyyy"))
     return F.coalesce(iso, dmy)
 
 
@@ -50,4 +51,4 @@ def parse_int_trimmed(s: Column | str) -> Column:
 def parse_decimal_trimmed(s: Column | str) -> Column:
     """A double from text that, without surrounding spaces, is a decimal number."""
     t = F.trim(_c(s))
-    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("double"))
+    return F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))

@@ -82,7 +82,7 @@ def bonus_batch(pdf: pd.DataFrame) -> pd.DataFrame:
 def bonus_per_partition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each person's name and bonus, computed by a function over whole partitions of rows."""
     s = staff(spark, base_dir).select("line_id", "first_name", "last_name", "salary")
-    return udfs.map_partitions(s, bonus_batch, "line_id long, name string, bonus double")
+    return udfs.map_partitions(s, lambda batches: map(bonus_batch, batches), "line_id long, name string, bonus double")
 
 
 def bonus_builtin(df: DataFrame) -> DataFrame:

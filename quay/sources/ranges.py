@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def key_slice(column: str | Column, width: int) -> Column:
     """The slice number ``k`` of ``[k*width, (k+1)*width)``; a bound belongs to the upper slice."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.floor(c / F.lit(width)).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, F.lit(width)), F.lit(width)).cast("bigint")
 
 
 def range_predicates(column: str, lo: int, hi: int, step: int) -> list[str]:

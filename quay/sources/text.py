@@ -32,11 +32,11 @@ def split_records(content: Column | str, separator: str) -> Column:
 def parse_csv_lines(lines: DataFrame, column: str, names: list[str], delimiter: str = ",", keep: list[str] | None = None) -> DataFrame:
     """Parse headerless CSV text lines into named string columns.
 
-    Double quotes protect delimiters and are removed; empty or missing fields
+    Double quotes protect delimiters and are removed, doubled ones give one; empty or missing fields
     are NULL; values are not trimmed; fields beyond ``names`` are ignored.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    opts = {"sep": delimiter, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    opts = {"sep": delimiter, "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     parsed = F.from_csv(F.col(column), ddl, opts).alias("_r")
     return lines.select(*[F.col(k) for k in (keep or [])], parsed).select(
         *[F.col(k) for k in (keep or [])], *[F.col(f"_r.`{n}`").alias(n) for n in names]

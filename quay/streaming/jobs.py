@@ -25,7 +25,10 @@ CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "\\N",
-    "emptyValue": '""',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
