@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quay.operators.keyed import upsert_rows
 from quay.session import read_table, unique_name, use_utc, work_dir
+from quay.sources.files import scan_csv_typed
 from quay.sinks import tables
 from quay.sources.files import scan_parquet_merged
 
@@ -163,3 +165,36 @@ SELECT * REPLACE (CAST(passenger_count AS BIGINT) AS passenger_count,
   CASE WHEN source_file < 'yellow_tripdata_2019' THEN NULL ELSE congestion_surcharge END AS congestion_surcharge)
 FROM trip_records
 """
+
+
+UPSERT_BY_PICKUP_SQL = """
+WITH later AS (
+    SELECT * REPLACE (nullif(store_and_fwd_flag, '') AS store_and_fwd_flag),
+        row_number() OVER (PARTITION BY pk_col ORDER BY tpep_pickup_datetime DESC, vendorid DESC NULLS LAST,
+            tpep_dropoff_datetime DESC, passenger_count DESC NULLS LAST, trip_distance DESC NULLS LAST,
+            ratecodeid DESC NULLS LAST, nullif(store_and_fwd_flag, '') DESC NULLS LAST, pulocationid DESC,
+            dolocationid DESC, payment_type DESC NULLS LAST, fare_amount DESC NULLS LAST, extra DESC NULLS LAST,
+            mta_tax DESC NULLS LAST, tip_amount DESC NULLS LAST, tolls_amount DESC NULLS LAST,
+            improvement_surcharge DESC NULLS LAST, total_amount DESC NULLS LAST,
+            congestion_surcharge DESC NULLS LAST) AS nth
+    FROM trip_updates WHERE pk_col IS NOT NULL
+)
+SELECT * EXCLUDE nth FROM later WHERE nth = 1
+UNION ALL
+SELECT * FROM keyed_trips WHERE pk_col NOT IN (SELECT pk_col FROM later)
+"""
+
+
+def upsert_by_pickup(spark: SparkSession, stored: DataFrame, later_csv: str, table: str | None = None) -> DataFrame:
+    """Upsert a later CSV delivery into the keyed trip table and publish the result.
+
+    Each key of the file takes its row with the latest pick-up, which replaces the
+    stored row whole.  File rows without a key can't be applied; they are written
+    to ``no-key`` beside the table.  Applying a file again changes nothing.
+    """
+    root = work_dir(spark, "trips_upsert_by_pickup")
+    later = scan_csv_typed(spark, later_csv, stored.schema)
+    later.where("pk_col IS NULL").write.parquet(f"{root}/no-key")
+    merged = upsert_rows(stored, later, ["pk_col"], ["tpep_pickup_datetime"])
+    name = table or f"lake.{unique_name('trips')}"
+    return spark.read.parquet(tables.overwrite_table(spark, merged, f"{root}/table", name=name))
