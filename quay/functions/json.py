@@ -8,6 +8,9 @@ and stays on the JVM.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,24 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_json(text: str):
+    """The value of a JSON text; any other text, ``NaN`` and endless nesting included, is a ValueError."""
+    try:
+        return json.loads(text, parse_constant=_no_number)
+    except RecursionError as e:
+        raise ValueError("nested too deeply") from e
+
+
+def compact_json(value) -> str:
+    """Compact JSON text; half a surrogate pair stays escaped, since UTF-8 can't hold it."""
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def parse_json(s: Column | str) -> Column:
     """Parse JSON text into a variant; malformed text gives NULL."""
     return F.try_parse_json(_c(s))

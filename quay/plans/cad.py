@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
-from quay.session import read_table, work_dir
+from quay.session import full_uri, read_table, work_dir
 
 READ_TYPES = ("LINE", "CIRCLE", "TEXT")
 ENTITY = StructType(
@@ -197,6 +197,8 @@ def write_drawings(entities: DataFrame, location: str, drawing: str = "path") ->
     cols = FLAT_COLUMNS if flat else ENTITY.fieldNames()
     staged = entities.select(F.col(drawing).alias("_drawing"), *cols, F.monotonically_increasing_id().alias("_order"))
 
+    uri = full_uri(entities.sparkSession, location)
+
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
         source = str(pdf["_drawing"].iloc[0])
@@ -204,7 +206,7 @@ def write_drawings(entities: DataFrame, location: str, drawing: str = "path") ->
             {k: (list(v) if isinstance(v, (list, tuple)) or hasattr(v, "tolist") else v) for k, v in r.items()}
             for r in pdf[ENTITY.fieldNames()].to_dict("records")
         ]
-        fs, root = pafs.FileSystem.from_uri(location if "://" in location else "file://" + location)
+        fs, root = pafs.FileSystem.from_uri(uri)
         fs.create_dir(root, recursive=True)
         name = hashlib.sha1(source.encode("utf-8")).hexdigest()[:20] + ".dxf"
         with fs.open_output_stream(f"{root}/{name}") as out:

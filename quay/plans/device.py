@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quay.functions.time import current_window_key, previous_window_key
-from quay.session import read_table, use_utc, work_dir
+from quay.session import accept_repeated_keys, read_table, use_utc, work_dir
 from quay.streaming import jobs, replay
 from quay.streaming.decode import decode_device_payload
 
@@ -47,6 +47,7 @@ WINDOW_SUMS_SCHEMA = StructType(
 
 def records(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
+    accept_repeated_keys(spark)
     return read_table(spark, base_dir, "device_records")
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quay.functions.json import compact_json, read_json
 from quay.session import read_table, work_dir
 
 
@@ -31,13 +30,13 @@ def bulk_source(body: str | None) -> str | None:
     if body is None:
         return None
     try:
-        doc = json.loads(body)
+        doc = read_json(body)
     except ValueError:
         return None
     if not isinstance(doc, dict):
         return None
     doc.pop("_id", None)
-    return json.dumps(doc, separators=(",", ":"), ensure_ascii=False)
+    return compact_json(doc)
 
 
 @F.pandas_udf(StringType())

@@ -7,13 +7,12 @@ once or twice over.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from quay.functions.json import compact_json, read_json
 from quay.functions.text import json_unescape
 from quay.session import read_table, use_utc, work_dir
 from quay.streaming import jobs
@@ -65,22 +64,22 @@ def decode_nested(payload: str | None) -> tuple[str | None, str | None, int | No
     if payload is None:
         return None, None, None
     try:
-        obj = json.loads(payload)
+        obj = read_json(payload)
     except ValueError:
         return None, None, None
     if not isinstance(obj, dict):
         return None, None, None
-    device = obj.get("device") if isinstance(obj.get("device"), str) else None
+    device = obj["device"].encode("utf-8", "replace").decode() if isinstance(obj.get("device"), str) else None
     if "body" not in obj:
         return device, None, 0
     body, depth = obj["body"], 0
     while isinstance(body, str):
         try:
-            body = json.loads(body)
+            body = read_json(body)
         except ValueError:
             break
         depth += 1
-    return device, json.dumps(body, separators=(",", ":"), ensure_ascii=False), depth
+    return device, compact_json(body), depth
 
 
 @F.pandas_udf(DECODED_TYPE)

@@ -69,7 +69,7 @@ def custom_rev_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(f"SELECT line_id, first_name, custom_rev(first_name) AS rev FROM {view}")
 
 
-_DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+_DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\Z")
 
 
 def bonus_batch(pdf: pd.DataFrame) -> pd.DataFrame:

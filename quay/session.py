@@ -20,6 +20,17 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key, the last value counting, instead of failing to parse."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme Spark gives it, for file libraries that take a bare path as local."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toUri().toString()
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def quote_ident(name: str) -> str:
@@ -48,6 +49,11 @@ def write_version(
     return path
 
 
+def columns_ddl(schema: StructType) -> str:
+    """Column definitions of a schema for ``CREATE TABLE``."""
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The data files under a table folder, from a file listing (no scan)."""
     return sorted(spark.read.parquet(path).inputFiles())
@@ -93,15 +99,23 @@ def register_table(
 ) -> None:
     """Create the catalog table over ``location`` if absent, else re-point it there.
 
-    A partitioned table has its partitions recovered from the folders, since
-    a new partition is invisible to readers until it is registered.
+    A partitioned table is defined anew and its partitions are recovered from
+    the folders: a new partition is invisible until it is registered, and one
+    that the new version lacks would still serve the old version's rows.  Give
+    ``ddl`` where partition values could be read as another type.
     """
     ident = quote_ident(name)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name.split('.')[0])}")
-    if not spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and partition_by:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} owns its files, so defining it anew would delete them")
+        spark.sql(f"DROP TABLE {ident}")
+        exists = False
+    if not exists:
         if partition_by and not ddl:
-            ddl = spark.read.parquet(location).schema.toDDL()
+            ddl = columns_ddl(spark.read.parquet(location).schema)
         cols = f"({ddl}) " if ddl else ""
         parts = f"PARTITIONED BY ({', '.join(quote_ident(p) for p in partition_by)}) " if partition_by else ""
         spark.sql(f"CREATE TABLE {ident} {cols}USING parquet {parts}LOCATION '{location}'")
@@ -130,7 +144,7 @@ def overwrite_table(
     if manifest:
         publish_manifest(spark, path, f"{root.rstrip('/')}/_manifest")
     if name:
-        register_table(spark, name, path, partition_by=partition_by)
+        register_table(spark, name, path, partition_by=partition_by, ddl=columns_ddl(df.schema))
     return path
 
 
@@ -145,7 +159,7 @@ def publish_external_table(
     loc = normalise_location(location)
     df.write.mode("overwrite").parquet(loc)
     written = spark.read.parquet(loc).schema
-    ddl = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in written.fields)
+    ddl = columns_ddl(written)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_ident(database + '.' + table)} ({ddl}) "
@@ -194,10 +208,10 @@ def compact_small_files(
 ) -> str:
     """Rewrite a partitioned table so each partition has at most one small file.
 
-    Rows are spread by partition value into ``floor(bytes / target)`` files
-    (at least one) per partition, sized from the Parquet file sizes in
-    ``_metadata``, so every file of a split partition stays near or above the
-    limit and a partition under it becomes one file.  ``df`` must be a direct
+    Rows are spread by partition value into files of one and a half times the
+    target on average (at least one file), sized from the Parquet file sizes in
+    ``_metadata``, so every file of a split partition stays above the limit
+    and a smaller partition becomes one file.  ``df`` must be a direct
     file scan of the table.  Returns the new version folder.
     """
     cols = df.columns
@@ -214,7 +228,7 @@ def compact_small_files(
         .agg(F.sum("_s").alias("_bytes"))
         .select(
             *[F.col(f"_k{i}").alias(f"_j{i}") for i in range(len(partition_by))],
-            F.greatest(F.lit(1), F.floor(F.col("_bytes") / F.lit(target_bytes))).alias("_nfiles"),
+            F.greatest(F.lit(1), F.floor(F.col("_bytes") / F.lit(1.5 * target_bytes))).alias("_nfiles"),
         )
     )
     cond = [F.col(f"_k{i}").eqNullSafe(F.col(f"_j{i}")) for i in range(len(partition_by))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quay.functions.json import json_int, json_string, parse_json
 
 # Event time text: 'yyyy-MM-ddTHH:mm:ss.SSS' with an optional trailing 'Z', in UTC.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z?\z"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
