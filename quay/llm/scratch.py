@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quay.session import work_dir
 
+#: Whether Spark deletes a query's shuffle files when it ends, not when the driver next collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Writes steps of a job as Parquet, so that a lost executor costs no earlier step.
@@ -20,9 +23,14 @@ class Scratch:
         self._made: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and read it back."""
+        """Write ``df`` and read it back; the shuffle files of the write go at once."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(CLEAN_UP)
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_UP, before)
         self._made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
