@@ -254,10 +254,11 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     held = scratch.keep(held.where("own = s.code").select("own", "s.shingles"), "sets").dropDuplicates(["own"])
     schema = "gid long, codes binary, counts binary, at binary, owners array<long>, sizes array<long>"
     groups = scratch.keep(held.mapInArrow(_group_sets, schema), "groups")
-    counted = groups.drop("counts").join(count_codes(groups, bits), "gid")
+    totals = scratch.keep(count_codes(groups, bits), "totals")  # ends the shuffle of all codes before the next
+    counted = groups.drop("counts").join(totals, "gid")
     edges = counted.mapInArrow(_deal_rarest(percent, bits), DEALT).groupBy("slice").applyInPandas(_meet, "a long, b long")
     bundles = scratch.keep(components(edges, scratch, "bundle"), "bundles")
-    scratch.drop("groups")
+    scratch.drop("groups", "totals")
 
     held = held.join(bundles, F.col("own") == F.col("node")).select(F.col("own").alias("code"), "shingles", F.col("root").alias("bundle"))
     size = held.groupBy("bundle").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK)).cast("int").alias("blocks"))
