@@ -238,7 +238,8 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     rows = scratch.keep(texts.select("id", _describe(length)("text").alias("s")).select("id", "s.n", "s.code"), "rows")
 
     bits = slice_bits(texts, "text")
-    dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits), DEALT)
+    # Signatures take more room than single codes, with the sets they belong to: half as many a slice.
+    dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits + 1), DEALT)
     near = scratch.keep(dealt.groupBy("slice").applyInPandas(_not_alone, "own long").distinct(), "near")
 
     # One row of each set that shares a signature, with its shingles.
