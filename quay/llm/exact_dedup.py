@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.llm.scratch import Scratch
@@ -58,7 +58,7 @@ def equal_texts(df: DataFrame, key: Column, text: Column) -> DataFrame:
         F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
     )
     symbols = whole.select("key", F.posexplode(blocks).alias("place", "value"))
-    names, step = _name(symbols, scratch, "blocks"), 0
+    names, step, read = _name(symbols, scratch, "blocks"), 0, ["blocks-found", "blocks-names"]
     width = -(-max(longest, 1) // BLOCK_CHARS)
     while True:
         even = F.col("place") % 2 == 0
@@ -66,10 +66,12 @@ def equal_texts(df: DataFrame, key: Column, text: Column) -> DataFrame:
             F.struct(F.max(F.when(even, F.col("name"))).alias("l"), F.max(F.when(~even, F.col("name"))).alias("r")).alias("value")
         )
         pairs = scratch.keep(pairs, f"pairs-{step}")
+        scratch.drop(*read)
         if width == 1:
             return pairs.select("key", F.col("value.l").alias("identity"))
         width, step = -(-width // 2), step + 1
         names = _name(pairs, scratch, f"round-{step}")
+        read = [f"pairs-{step - 1}", f"round-{step}-found", f"round-{step}-names"]
 
 
 def _key(id_col: str, text_col: str) -> Column:
@@ -83,12 +85,11 @@ def drop_exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     Null texts are empty.  Of rows that repeat id and text, any one stays.
     """
     same = equal_texts(df, _key(id_col, text_col), ascii_lower(F.coalesce(F.col(text_col), F.lit(""))))
-    same = Scratch(df.sparkSession, "exact-duplicates").keep(same, "same")
     kept = same.groupBy("identity").agg(F.max("key").alias("key"))
-    gone = same.join(kept, "key", "left_anti").select(F.col("key").alias("_key"))
-    rest = df.withColumn("_key", _key(id_col, text_col)).join(gone, "_key", "left_anti")
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return rest.withColumn("_nth", nth).where("_nth = 1").select(df.columns)
+    rows = df.select(_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
+    # Only texts that occur again are compared; the others are passed on without a shuffle.
+    single = rows.join(same, "key", "left_anti")
+    return single.union(rows.join(kept, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def exact_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
