@@ -108,22 +108,57 @@ def _deal_signatures(length: int, percent: int, bits: int):
     return run
 
 
-def _group_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Some sets a row, with their distinct shingles and how often these occur there."""
-    number = group_numbers()
+def _own_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The first columns of each row and the set of its text, the last one.
+
+    Rows whose set isn't the one named first are left out: another text has the same id.
+    """
     for batch in batches:
-        row = 0
-        while row < len(batch):
-            held, owners = [], []
-            while row < len(batch) and sum(map(len, held)) < BLOCK // 4:
-                owners.append(batch.column(0)[row].as_py())
-                held.append(np.frombuffer(batch.column(1)[row].as_py(), np.uint64))
-                row += 1
-            codes, counts, at = once(np.concatenate(held))
-            table = [next(number), codes, counts, at, owners, [len(s) for s in held]]
+        *keys, texts = batch.columns
+        sets = (s for words in word_groups(texts, fold_case=True) for s in shingle_sets(words, length))
+        for key, s in zip(zip(*(k.to_pylist() for k in keys), strict=True), sets, strict=True):
+            if key[0] % (1 << 64) == set_code(s):
+                yield key, s
+
+
+def _parts(sets: Iterator[tuple[tuple, np.ndarray]]) -> Iterator[tuple[list[tuple], list[np.ndarray]]]:
+    """Some sets at a time."""
+    keys, held, n = [], [], 0
+    for key, s in sets:
+        keys.append(key)
+        held.append(s)
+        n += len(s)
+        if n >= BLOCK // 4:
+            yield keys, held
+            keys, held, n = [], [], 0
+    if keys:
+        yield keys, held
+
+
+def _group_sets(length: int):
+    """Some sets a row, with their distinct shingles and how often these occur there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = group_numbers()
+        for keys, held in _parts(_own_sets(batches, length)):
+            table = [next(number), *once(np.concatenate(held)), [own for own, in keys], [len(s) for s in held]]
             kinds = [pa.int64(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 2]
             yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(table, kinds, strict=True)], names=["gid", "codes", "counts", "at", "owners", "sizes"])
 
+    return run
+
+
+def _write_sets(length: int):
+    """The shingles of each set, with the set's code and its bundle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, held in _parts(_own_sets(batches, length)):
+            code, bundle = zip(*keys, strict=True)
+            columns = [pa.array(code, pa.int64()), pa.array(bundle, pa.int64()), pa.array([s.tobytes() for s in held], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["code", "bundle", "shingles"])
+
+    return run
+
 
 def _deal_rarest(percent: int, bits: int):
     """The rarest shingles of each set: of two similar sets, one of them at least is shared."""
@@ -242,26 +277,22 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits + 1), DEALT)
     near = scratch.keep(dealt.groupBy("slice").applyInPandas(_not_alone, "own long").distinct(), "near")
 
-    # One row of each set that shares a signature, with its shingles.
+    # One row of each set that shares a signature.  A written table has a known size, so Spark
+    # sends a small one to the texts, which then needn't be shuffled.
     one = rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id", "own")
-
-    @F.arrow_udf("struct<code: long, shingles: binary>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = [s for words in word_groups(texts, fold_case=True) for s in shingle_sets(words, length)]
-        codes = signed(np.array([set_code(s) for s in sets], np.uint64))
-        return pa.StructArray.from_arrays([pa.array(codes), pa.array([s.tobytes() for s in sets], pa.binary())], ["code", "shingles"])
-
-    held = texts.join(one, texts["id"].eqNullSafe(one["id"])).select("own", shingles("text").alias("s"))
-    held = scratch.keep(held.where("own = s.code").select("own", "s.shingles"), "sets").dropDuplicates(["own"])
+    one = scratch.keep(one, "one")
     schema = "gid long, codes binary, counts binary, at binary, owners array<long>, sizes array<long>"
-    groups = scratch.keep(held.mapInArrow(_group_sets, schema), "groups")
+    held = texts.join(one, texts["id"].eqNullSafe(one["id"])).select("own", "text")
+    groups = scratch.keep(held.mapInArrow(_group_sets(length), schema), "groups")
     totals = scratch.keep(count_codes(groups, bits), "totals")  # ends the shuffle of all codes before the next
     counted = groups.drop("counts").join(totals, "gid")
     edges = counted.mapInArrow(_deal_rarest(percent, bits), DEALT).groupBy("slice").applyInPandas(_meet, "a long, b long")
-    bundles = scratch.keep(components(edges, scratch, "bundle"), "bundles")
-    scratch.drop("groups", "totals")
+    bundles = components(edges, scratch, "bundle")
+    members = scratch.keep(one.join(bundles, F.col("own") == F.col("node")).select("id", "own", "root"), "members")
+    scratch.drop("near", "one", "groups", "totals")
 
-    held = held.join(bundles, F.col("own") == F.col("node")).select(F.col("own").alias("code"), "shingles", F.col("root").alias("bundle"))
+    held = texts.join(members, texts["id"].eqNullSafe(members["id"])).select("own", "root", "text")
+    held = scratch.keep(held.mapInArrow(_write_sets(length), "code long, bundle long, shingles binary"), "sets").dropDuplicates(["code"])
     size = held.groupBy("bundle").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK)).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("code"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -269,6 +300,7 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     pair = (F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
     links = held.groupBy("bundle", *pair).applyInPandas(_search(percent), "a long, b long")
     joined = components(links, scratch, "links").withColumnRenamed("node", "code")
+    scratch.drop("members", "sets")
 
     rows = rows.join(joined, "code", "left").withColumn("root", F.coalesce("root", "code"))
     least = rows.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
