@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 32 << 20
 
 
 def slice_bits(df: DataFrame, text_col: str) -> int:
