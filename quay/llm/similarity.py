@@ -49,9 +49,9 @@ def set_code(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)]) + np.uint64(len(shingles)))[0]) if len(shingles) else 0
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of which any set with a Jaccard similarity of ``percent`` or more has at least one too."""
-    n, out = len(shingles), []
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Codes of a set, and how many of them any set with a Jaccard similarity of ``percent`` or more shares at least."""
+    n, out, least_shared = len(shingles), [], []
     level = int(np.log(n) / np.log(LEVEL))
     for level in range(max(0, level - 1), level + 3):
         least, most = int(np.ceil(LEVEL**level)), int(np.ceil(LEVEL ** (level + 1))) - 1
@@ -63,16 +63,11 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         parts = differ + 2 + differ // 2
         part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.diff(part, prepend=-1))
-        held, content = part[first], np.add.reduceat(mix(shingles), first)
-        size = np.diff(first, append=n)
-        if len(held) <= differ:  # the agreeing parts may all be empty
-            empty = np.setdiff1d(np.arange(parts), held)
-            held, content = np.append(held, empty), np.append(content, np.zeros(len(empty), np.uint64))
-        else:  # more than can differ have this many shingles, so one of them agrees
-            large = size >= np.sort(size)[-differ - 1]
-            held, content = held[large], content[large]
-        out.append(mix(content + np.uint64(level << 40) + held.astype(np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)))
-    return np.concatenate(out) if out else shingles[:0]
+        content = np.zeros(parts, np.uint64)  # parts may agree in being empty
+        content[part[first]] = np.add.reduceat(mix(shingles), first)
+        out.append(mix(content + np.uint64(level << 40) + np.arange(parts, dtype=np.uint64) * np.uint64(0x8CB92BA72F3D8DD7)))
+        least_shared.append(parts - differ)
+    return (np.concatenate(out), min(least_shared)) if out else (shingles[:0], 0)
 
 
 def _describe(length: int):
@@ -84,26 +79,34 @@ def _describe(length: int):
     return F.arrow_udf(run, "struct<n: long, code: long>")
 
 
-def _dealt(found: list[tuple[np.ndarray, int]], bits: int) -> Iterator[pa.RecordBatch]:
-    """Codes of several sets and the sets they belong to (a place in ``sets``), by slice of the code."""
-    code = np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in found)])
-    owner = np.repeat(np.arange(len(found), dtype=np.uint32), [len(s) for s, _ in found])
+def _dealt(found: list[tuple[np.ndarray, int, int]], bits: int) -> Iterator[pa.RecordBatch]:
+    """Codes of several sets by slice, with the sets they belong to (a place in ``sets``).
+
+    ``found`` has the codes of each set, the set's own code and how many codes it
+    must share.  A slice gets only the sets that have a code there.
+    """
+    code = np.concatenate([np.zeros(0, np.uint64), *(s for s, _, _ in found)])
+    owner = np.repeat(np.arange(len(found)), [len(s) for s, _, _ in found])
     order = np.argsort(code)
     code, owner = code[order], owner[order]
-    sets = np.array([c for _, c in found], np.uint64).tobytes()
-    rows = [(i, code[a:b].tobytes(), owner[a:b].tobytes(), sets) for i, a, b in cut(code, bits)]
+    sets, least = np.array([c for _, c, _ in found], np.uint64), np.array([n for _, _, n in found], np.uint32)
+    rows = []
+    for i, a, b in cut(code, bits):
+        here, at = np.unique(owner[a:b], return_inverse=True)
+        rows.append((i, code[a:b].tobytes(), at.astype(np.uint32).tobytes(), sets[here].tobytes(), least[here].tobytes()))
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners", "sets"])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["slice", "codes", "owners", "sets", "least"])
 
 
-DEALT = "slice long, codes binary, owners binary, sets binary"
+DEALT = "slice long, codes binary, owners binary, sets binary, least binary"
 
 
 def _deal_signatures(length: int, percent: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_groups(batch.column(0), fold_case=True):
-                yield from _dealt([(signatures(s, percent), set_code(s)) for s in shingle_sets(words, length) if len(s)], bits)
+                found = [(signatures(s, percent), set_code(s)) for s in shingle_sets(words, length) if len(s)]
+                yield from _dealt([(codes, code, least) for (codes, least), code in found], bits)
 
     return run
 
@@ -172,34 +175,52 @@ def _deal_rarest(percent: int, bits: int):
                     own = np.sort(at[begin : begin + n])
                     begin += n
                     own = own[np.argsort(totals[own], kind="stable")][: n - -(-percent * n // 100) + 1]
-                    found.append((codes[own[totals[own] > 1]], owner % (1 << 64)))
+                    found.append((codes[own[totals[own] > 1]], owner % (1 << 64), 1))
                 yield from _dealt(found, bits)
 
     return run
 
 
-def _owned(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For each code of a slice, its set and the first set that has it too."""
+def _owned(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets that have each code of a slice, once each; where each code begins, and how many sets have it."""
     code = np.frombuffer(b"".join(rows["codes"]), np.uint64)
-    sets = [np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint32)] for s, o in zip(rows["sets"], rows["owners"], strict=True)]
-    owner = np.concatenate(sets)
+    owner = np.concatenate([np.frombuffer(s, np.int64)[np.frombuffer(o, np.uint32)] for s, o in zip(rows["sets"], rows["owners"], strict=True)])
     order = np.lexsort((owner, code))
     code, owner = code[order], owner[order]
+    once_each = np.concatenate([[True], (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])])
+    code, owner = code[once_each], owner[once_each]
     first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
-    return owner, np.repeat(owner[first], np.diff(np.append(first, len(code))))
+    return owner, first, np.diff(np.append(first, len(code)))
 
 
 def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     """Join all sets with one code to the first of them."""
-    owner, least = _owned(rows)
+    owner, first, size = _owned(rows)
+    least = np.repeat(owner[first], size)
     edges = np.unique(np.stack([owner, least], 1)[owner != least], axis=0)
     return pd.DataFrame({"a": edges[:, 0], "b": edges[:, 1]})
 
 
-def _not_alone(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sets that share a code with another one."""
-    owner, least = _owned(rows)
-    return pd.DataFrame({"own": np.unique(np.concatenate([owner[owner != least], least[owner != least]]))})
+def _count_shared(bits: int):
+    """How many codes of a slice each set shares with others, dealt by the set's own code."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        owner, _, size = _owned(rows)
+        own, n = np.unique(owner[np.repeat(size > 1, size)].view(np.uint64), return_counts=True)
+        sets, at = np.unique(np.frombuffer(b"".join(rows["sets"]), np.uint64), return_index=True)
+        least = np.frombuffer(b"".join(rows["least"]), np.uint32)[at[np.searchsorted(sets, own)]]
+        n = n.astype(np.uint32)
+        dealt = [(i, own[a:b].tobytes(), n[a:b].tobytes(), least[a:b].tobytes()) for i, a, b in cut(own, bits)]
+        return pd.DataFrame(dealt, columns=["part", "own", "n", "least"])
+
+    return run
+
+
+def _share_enough(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sets that share as many codes as two similar ones do."""
+    own, first, at = np.unique(np.frombuffer(b"".join(rows["own"]), np.int64), return_index=True, return_inverse=True)
+    n = np.bincount(at, np.frombuffer(b"".join(rows["n"]), np.uint32))
+    return pd.DataFrame({"own": own[n >= np.frombuffer(b"".join(rows["least"]), np.uint32)[first]]})
 
 
 class Links:
@@ -275,7 +296,8 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     bits = slice_bits(texts, "text")
     # Signatures take more room than single codes, with the sets they belong to: half as many a slice.
     dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits + 1), DEALT)
-    near = scratch.keep(dealt.groupBy("slice").applyInPandas(_not_alone, "own long").distinct(), "near")
+    shared = dealt.groupBy("slice").applyInPandas(_count_shared(bits), "part long, own binary, n binary, least binary")
+    near = scratch.keep(shared.groupBy("part").applyInPandas(_share_enough, "own long"), "near")
 
     # One row of each set that shares a signature.  A written table has a known size, so Spark
     # sends a small one to the texts, which then needn't be shuffled.
