@@ -17,7 +17,7 @@ from quay.session import read_table
 ROUNDS = 8
 
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<![\w+])\+?1?[ .-]?\(?[2-9]\d{2}\)?[ .-][2-9]\d{2}[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w+])\+?1?[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/]|[.-]\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)"
@@ -72,14 +72,10 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange codes never start with 0 or 1, so their first digits permute among 2 to 9."""
-    head = F.regexp_extract(value, r"^(\+?1?[ .-]?\(?)[2-9]\d{2}\)?[ .-]", 1)
+    """All digits after the country code permute; area codes that nobody was given occur in texts too."""
+    head = F.regexp_extract(value, r"^(\+?1?[ .-]?\(?)\d{3}\)?[ .-]", 1)
     rest = F.substr(value, F.char_length(head) + 1)
-    first, radix = _classes(rest)
-    lead = lambda c, i: (i == 0) | (i == F.char_length(rest) - 8)
-    first = F.transform(first, lambda x, i: F.when(lead(x, i), F.lit(50)).otherwise(x))
-    radix = F.transform(radix, lambda x, i: F.when(lead(x, i), F.lit(8)).otherwise(x))
-    return F.concat(head, _characters(rest, first, radix, key, "phone"))
+    return F.concat(head, _characters(rest, *_classes(rest), key, "phone"))
 
 
 def _address(value: Column, key: str) -> Column:

@@ -123,6 +123,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other != got[0]
 
 
+def test_phone_numbers_with_any_area_code_are_replaced(spark):
+    # Invented numbers.
+    lines = ["+1 (017) 555-7713", "+1 (132) 555-1352", "call 117-055-7713.", "1 269 155 3296"]
+    got = [r.p for r in spark.createDataFrame([(t,) for t in lines], "t string").select(pseudonymise(F.col("t"), "key").alias("p")).collect()]
+    for old, new in zip(lines, got, strict=True):
+        assert new != old and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+    assert got[0].startswith("+1 (") and got[3].startswith("1 ")
+
+
 def test_pseudonyms_are_a_permutation(spark):
     dates = spark.sql("select explode(sequence(date'2020-01-01', date'2023-12-31')) d").select(F.col("d").cast("string").alias("t"))
     assert dates.select(pseudonymise(F.col("t"), "k").alias("p")).distinct().count() == dates.count()
