@@ -20,8 +20,12 @@ MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"(?<![\w+])\+?1?[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/]|[.-]\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)"
-ANY = "|".join([MAIL, PHONE, ADDRESS, DATE, CARD])
+OTHERS = "|".join([MAIL, PHONE, ADDRESS, DATE])
+#: Numbers in a row with 13 digits or more, up to one that begins another kind of value.
+NUMBERS = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{OTHERS})\d++(?!\w))*+"
+ANY = f"{OTHERS}|{NUMBERS}"
+#: Digits of a payment card number.
+CARD_DIGITS = (13, 19)
 
 #: Days from 1900 to 2099: 17 * 4297 = 73,049.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
@@ -107,7 +111,7 @@ def _luhn(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Luhn-valid numbers only.  The first digit stays, and the last is computed anew."""
+    """The first digit stays, and the last is computed anew."""
     first, radix = _classes(value)
     last = F.char_length(value) - 1
     still = lambda i: (i == 0) | (i == last)
@@ -116,8 +120,42 @@ def _card(value: Column, key: str) -> Column:
     radix = F.transform(radix, lambda x, i: F.when(still(i), F.lit(1)).otherwise(x))
     moved = _characters(body, first, radix, key, "card")
     check = (10 - _luhn(F.regexp_replace(moved, r"\D", "")) % 10) % 10
-    valid = _luhn(F.regexp_replace(value, r"\D", "")) % 10 == 0
-    return F.when(valid, F.concat(F.substr(moved, F.lit(1), last), check.cast("string"))).otherwise(value)
+    return F.concat(F.substr(moved, F.lit(1), last), check.cast("string"))
+
+
+def _cards(value: Column, key: str) -> Column:
+    """Replace the cards among numbers in a row: from each number on, itself or the longest run, if Luhn-valid."""
+    least, most = CARD_DIGITS
+
+    def card_size(numbers: Column, i: Column) -> Column:
+        """How many numbers from ``i`` on make a card; 0 if none do."""
+
+        def valid(n: Column) -> Column:
+            digits = F.translate(F.array_join(F.slice(numbers, i + 1, n), ""), " -", "")
+            return F.char_length(digits).between(least, most) & (_luhn(digits) % 10 == 0)
+
+        sizes = F.concat(F.array(F.lit(1)), F.sequence(F.least(F.lit(most), F.size(numbers) - i), F.lit(1)))
+        return F.coalesce(F.get(F.filter(sizes, valid), F.lit(0)), F.lit(0))
+
+    def replace(numbers: Column) -> Column:
+        runs = F.transform(numbers, lambda _, i: F.struct(i.alias("at"), card_size(numbers, i).alias("n")))
+        end = lambda run: F.coalesce(run["at"] + run["n"], F.lit(0))
+        apart = lambda done, run: F.when(run["at"] >= end(F.get(done, F.size(done) - 1)), F.concat(done, F.array(run))).otherwise(done)
+        found = F.filter(runs, lambda run: run["n"] > 0)
+        return F.transform(F.array(F.aggregate(found, F.array().cast("array<struct<at: int, n: int>>"), apart)), lambda cards: pieces(numbers, cards))[0]
+
+    def pieces(numbers: Column, cards: Column) -> Column:
+        text = lambda a, b: F.array_join(F.slice(numbers, a + 1, b - a), "")
+        begin = lambda i: F.when(i > 0, F.get(cards, i - 1)["at"] + F.get(cards, i - 1)["n"]).otherwise(0)
+
+        def piece(card: Column, i: Column) -> Column:
+            own = text(card["at"], card["at"] + card["n"])
+            gap = F.regexp_extract(own, "^[ -]?", 0)
+            return F.concat(text(begin(i), card["at"]), gap, _card(F.substr(own, F.char_length(gap) + 1), key))
+
+        return F.concat(F.array_join(F.transform(cards, piece), ""), text(begin(F.size(cards)), F.size(numbers)))
+
+    return F.transform(F.array(F.regexp_extract_all(value, F.lit(r"([ -]?\d+)"), F.lit(1))), replace)[0]
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -128,7 +166,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(PHONE), _phone(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
-        .otherwise(_card(value, key))
+        .otherwise(_cards(value, key))
     )
 
 
@@ -136,7 +174,8 @@ def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with every personal value replaced by its pseudonym; null stays null.
 
     Found are mail addresses, North American phone numbers, IPv4 addresses, dates
-    from 1900 to 2099 and payment card numbers of 13 to 19 digits.
+    from 1900 to 2099 and payment card numbers of 13 to 19 digits, also between
+    other numbers.
     """
     values = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
     between = F.split(text, ANY, -1)

@@ -132,6 +132,19 @@ def test_phone_numbers_with_any_area_code_are_replaced(spark):
     assert got[0].startswith("+1 (") and got[3].startswith("1 ")
 
 
+def test_cards_between_other_numbers_are_replaced(spark):
+    # Invented card numbers.
+    card, spaced = "4539148803436467", "4539 1488 0343 6467"
+    lines = [card, spaced, f"{card} 123", f"12 {card}", f"2024 {spaced} 17", f"{card}-12345", f"{card} {card} 99", f"{card} 269-555-3296", f"{card} 1985-02-28 x", f"{card} 12a"]
+    df = spark.createDataFrame(list(enumerate([*lines, "7 " * 3000])), "i int, t string")
+    got = [r.p for r in df.select("i", pseudonymise(F.col("t"), "key").alias("p")).orderBy("i").collect()]
+    assert card != got[0] and spaced != got[1] and luhn(got[0]) == luhn(got[1]) == 0
+    new = [t.replace(card, got[0]).replace(spaced, got[1]) for t in lines]
+    assert got[:7] == new[:7] and got[9] == new[9]
+    assert got[7].startswith(f"{got[0]} ") and "555-3296" not in got[7]
+    assert got[8].startswith(f"{got[0]} ") and "1985-02-28" not in got[8]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     dates = spark.sql("select explode(sequence(date'2020-01-01', date'2023-12-31')) d").select(F.col("d").cast("string").alias("t"))
     assert dates.select(pseudonymise(F.col("t"), "k").alias("p")).distinct().count() == dates.count()
