@@ -24,8 +24,6 @@ from quay.llm.words import Words, mix, runs, word_groups
 from quay.session import read_table
 
 LEVEL_BASE = 1.3
-#: Word pairs seen less often say nothing and aren't stored.
-LEAST_PAIRS = 2
 PAIR_WEIGHT = 0.1
 FILTER_BITS = 16
 #: Text bytes counted in one slice, and bytes that a worker receives at once.
@@ -59,14 +57,14 @@ def _count(bits: int):
     return run
 
 
-def level(count: np.ndarray, least: int) -> np.ndarray:
-    """Level of a count of at least ``least``: 1 there, one more for each factor ``LEVEL_BASE``."""
-    return (np.log(count / least) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64) + 1
+def level(count: np.ndarray) -> np.ndarray:
+    """Level of a count: 1 for a single one, one more for each factor ``LEVEL_BASE``."""
+    return (np.log(count) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64) + 1
 
 
-def level_count(levels: np.ndarray, least: int) -> np.ndarray:
+def level_count(levels: np.ndarray) -> np.ndarray:
     """The smallest count of a level; 0 for level 0."""
-    return np.where(levels > 0, least * LEVEL_BASE ** (levels - 1.0), 0.0)
+    return np.where(levels > 0, LEVEL_BASE ** (levels - 1.0), 0.0)
 
 
 def _bits(gram: np.ndarray, number: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +79,13 @@ def _bits(gram: np.ndarray, number: int | np.ndarray) -> tuple[np.ndarray, np.nd
 def _build(parts: pd.DataFrame) -> pd.DataFrame:
     """Counts of one slice and its part of the filter."""
     grams, levels, words = [], [], None
-    for order, least in ((1, 1), (2, LEAST_PAIRS)):
+    for order in (1, 2):
         own = parts[parts["order"] == order]
         gram, at = np.unique(np.frombuffer(b"".join(own["gram"]), np.uint64), return_inverse=True)
         n = np.bincount(at, np.frombuffer(b"".join(own["n"]), np.uint32), len(gram)).astype(np.int64)
         words = (gram, n) if order == 1 else words
-        grams.append(gram[n >= least])
-        levels.append(level(n[n >= least], least))
+        grams.append(gram)
+        levels.append(level(n))
     gram, levels_all = np.concatenate(grams), np.concatenate(levels)
     table = np.zeros(int(levels_all.sum()) * FILTER_BITS // 64 + 1, np.uint64)
     number = 1
@@ -106,7 +104,7 @@ def _build(parts: pd.DataFrame) -> pd.DataFrame:
             "tokens": [int(n.sum())],
             "distinct": [len(n)],
             "once": [int((n == 1).sum())],
-            "mass": [float(level_count(levels[0], 1).sum())],
+            "mass": [float(level_count(levels[0]).sum())],
         }
     )
 
@@ -189,10 +187,10 @@ class Model:
             out = np.zeros(len(levels))
             for i, data in enumerate(levels):
                 word, pair = np.frombuffer(data.as_py(), np.uint8).reshape(2, -1).astype(np.int64)
-                alone = np.where(word > 0, (1 - unseen) * level_count(word, 1) / mass, unseen)
+                alone = np.where(word > 0, (1 - unseen) * level_count(word) / mass, unseen)
                 # The token before; a document begins after an end.
                 before = np.concatenate([word[-1:], word[:-1]])
-                after = level_count(pair, LEAST_PAIRS) / np.maximum(LEVEL_BASE**before, 1.0)
+                after = level_count(pair) / np.maximum(LEVEL_BASE**before, 1.0)
                 out[i] = np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(after, 1.0)).sum()
             return pa.array(out)
 

@@ -72,6 +72,13 @@ def test_language_model_counts_and_normalises(spark, monkeypatch):
     assert key(again.score(df).select("text", "lm.*").collect()) == key(scored)
 
 
+def test_word_pairs_seen_once_count(spark):
+    model = train(spark.createDataFrame([("alpha bravo",), ("charlie delta",)], "text string"))
+    df = spark.createDataFrame([("alpha bravo",), ("alpha delta",)], "text string")
+    seen, unseen = (r.lm.score for r in model.score(df).orderBy("text").collect())
+    assert seen > unseen
+
+
 def test_toxicity_learns_from_document_labels(spark):
     # Made up for the test: "grumblewort" marks the toxic documents.
     rng = np.random.default_rng(5)
