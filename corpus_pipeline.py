@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quay.llm.decontamination import overlaps
+from quay.llm.decontamination import overlaps, remove_overlaps
 from quay.llm.exact_dedup import drop_exact_duplicates
 from quay.llm.packing import pack
 from quay.llm.scratch import Scratch
@@ -18,6 +18,8 @@ from quay.llm.toxicity import fit_on_labels, toxicity
 from quay.session import read_table
 
 TOXIC = 0.3
+#: Documents with a larger share of their words in test items have little text of their own.
+MOST_BENCHMARK = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +39,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a test item.
+    """Cut passages of test items out of all documents.
 
-    They go whole: what stands around a quoted item is mostly its answer.
+    A passage is ten or more consecutive words of an item, or all words of a shorter
+    one.  Documents with more than ``MOST_BENCHMARK`` of their words in passages go whole.
     """
     found = overlaps(docs, read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return found.where("overlap.n_hit = 0").select(docs.columns)
+    kept = found.where(F.col("overlap.n_hit") <= MOST_BENCHMARK * F.col("overlap.n_words"))
+    cut = remove_overlaps(kept, 0, 0.0)
+    n_chars = F.when(F.col("overlap.n_hit") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

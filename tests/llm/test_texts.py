@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_text
 from quay.llm.decontamination import overlaps, remove_overlaps
 from quay.llm.language_model import base_score, train
 from quay.llm.pseudonyms import pseudonymise
@@ -47,6 +48,17 @@ def test_hit_stretches_are_cut_out(spark):
     assert [r.text for r in cut.collect()] == ["Añb one  cé end", "one two", None]
 
 
+def test_documents_only_lose_their_benchmark_passages(spark, tmp_path):
+    item = " ".join(f"item{i}" for i in range(12))
+    own = " ".join(f"own{i}" for i in range(40))
+    spark.createDataFrame([("a", item), ("b", "short one")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"{own} {item} end"), (2, f"{own} a short one"), (3, f"mostly {item}"), (4, own), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    got = {r.doc_id: (r.text, r.n_chars) for r in drop_benchmark_text(spark, docs, str(tmp_path)).collect()}
+    want = {1: f"{own}  end", 2: f"{own} a ", 4: own, 5: None}
+    assert got == {i: (t, t and len(t)) for i, t in want.items()}
+
+
 def test_language_model_counts_and_normalises(spark, monkeypatch):
     rows = texts()
     df = frame(spark, rows)
