@@ -71,7 +71,7 @@ def _counts(df: DataFrame, numbers: dict[tuple[str, str], int], split: np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             number = np.array([numbers[k] for k in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)], np.int64)
-            for row, last, data, offsets in text_groups(batch.column(2), 32 << 20):
+            for row, last, data, offsets in text_groups(batch.column(2)):
                 terms = Terms(data, offsets, split, bits)
                 if not len(terms.code):
                     continue
@@ -95,7 +95,7 @@ def _names(df: DataFrame, kept: DataFrame, split: np.ndarray, bits: int) -> Data
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_groups(batch.column(0), 32 << 20):
+            for _, _, data, offsets in text_groups(batch.column(0), 4 << 20):
                 code, text = Terms(data, offsets, split, bits).named()
                 yield pa.RecordBatch.from_arrays([pa.array(code), text], names=["code", "term"])
 
