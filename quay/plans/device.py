@@ -4,22 +4,21 @@
 unique increasing ``seq``, the ``arrival_ts`` of its delivery and a binary JSON
 payload ``{"dt", "id", "c1", "c2"}``.  Redeliveries are separate records.
 
-The streaming jobs here define their micro-batches by arrival time (one batch
-per arrival minute, or per 10 seconds for the lookup job).  Over the recorded
-stream they run as batch replays with exactly the micro-batch and watermark
-semantics (``quay.streaming.replay``); the same transformations run live in
-``quay.streaming.jobs``.
+The streaming jobs take the records in slots of arrival time (a minute, or 10
+seconds for the lookup job), so their results don't depend on how files are cut
+into micro-batches (see ``quay.streaming.windows``).  Each run processes what has
+arrived since the last one and stops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quay.functions.time import current_window_key, previous_window_key
 from quay.session import accept_repeated_keys, read_table, use_utc, work_dir
-from quay.streaming import jobs, replay
+from quay.streaming import jobs, windows
 from quay.streaming.decode import decode_device_payload
 
 VALUES = ["c1", "c2"]
@@ -56,11 +55,6 @@ def events(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_device_payload(records(spark, base_dir), keep=["seq", "arrival_ts"])
 
 
-def arrival_batch(seconds: int) -> Column:
-    """The start of a record's arrival slot of ``seconds`` (its micro-batch)."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds("arrival_ts") / seconds) * seconds)
-
-
 # ---------------------------------------------------------------- batch reports
 
 
@@ -115,7 +109,7 @@ def previous_window(spark: SparkSession, base_dir: str, size_s: int = 20, slide_
     cur = sums.select("id", F.col("_w.start").alias("start_ts"), F.col("_w.end").alias("end_ts"), "sum_c1", "sum_c2")
     prev = cur.select(
         F.col("id").alias("_pid"),
-        (F.col("start_ts") + replay.seconds(slide_s)).alias("_pnext"),
+        (F.col("start_ts") + windows.seconds(slide_s)).alias("_pnext"),
         F.col("sum_c1").alias("prev_sum_c1"),
         F.col("sum_c2").alias("prev_sum_c2"),
     )
@@ -128,69 +122,65 @@ def previous_window(spark: SparkSession, base_dir: str, size_s: int = 20, slide_
 # ---------------------------------------------------------------- watermarked sliding sums
 
 
-def _minute_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events(spark, base_dir).withColumn("_batch", arrival_batch(60))
+def event_stream(spark: SparkSession, source: str, slot_s: int = 60) -> DataFrame:
+    """Decoded records of the files that ``source`` names, as they arrive, with their arrival slot."""
+    use_utc(spark)
+    accept_repeated_keys(spark)
+    raw = jobs.record_stream(spark, source, spark.read.parquet(source).schema)
+    return decode_device_payload(raw, keep=["seq", "arrival_ts"]).withColumn("slot", windows.slot_of("arrival_ts", slot_s))
+
+
+def recorded(base_dir: str) -> str:
+    """The recorded stream as a source of ``event_stream``."""
+    return jobs.exact_file_glob(f"{base_dir.rstrip('/')}/device_records.parquet")
+
+
+def append_window_sums(spark: SparkSession, source: str, root: str, size_s: int = 5, slide_s: int = 3, delay_s: int = 3) -> DataFrame:
+    """Sum c1 and c2 by device and window, and append each window to JSON files when it has closed.
+
+    ``root`` holds the files and the progress.  Another call with the same ``root`` goes
+    on with the files that arrived since.  Returns all windows written so far.
+    """
+    events = event_stream(spark, source)
+    maxima = windows.keep_slot_maxima(events, "dt", root)
+    sums = windows.window_sums(events, maxima, ["id"], "dt", size_s, slide_s, delay_s, VALUES)
+    jobs.sink_files(sums, "json", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(WINDOW_SUMS_SCHEMA).json(f"{root}/out")
 
 
 def sliding_sums_3s(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per device, 5 s windows every 3 s, 3 s watermark: each closed window once (append mode)."""
-    emitted, _, _ = replay.replay_window_sums(
-        _minute_events(spark, base_dir), ["id"], "_batch", "dt", 5, 3, 3, VALUES
-    )
-    return emitted
+    """Sums by device over 5 s windows every 3 s, with a delay of 3 s: each closed window once."""
+    return append_window_sums(spark, recorded(base_dir), work_dir(spark, "device_sliding_sums"))
 
 
 def update_mode_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The final value of every window update mode emits, open windows included."""
-    _, updated, _ = replay.replay_window_sums(
-        _minute_events(spark, base_dir), ["id"], "_batch", "dt", 5, 3, 3, VALUES
-    )
-    return updated
+    """The last sums of every window, open ones included, from a stream that writes each change."""
+    root = work_dir(spark, "device_update_mode")
+    events = event_stream(spark, recorded(base_dir))
+    maxima = windows.keep_slot_maxima(events, "dt", root)
+    sums = windows.window_sums(events, maxima, ["id"], "dt", 5, 3, 3, VALUES)
+    jobs.sink_batches(sums, f"{root}/out", f"{root}/checkpoint", mode="update").awaitTermination()
+    return jobs.latest_per_key(spark, f"{root}/out", ["id", "start_ts"])
 
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records and windows the 3 s-watermark sums dropped because the window had closed."""
-    return replay.late_rows(_minute_events(spark, base_dir), "_batch", "dt", 5, 3, 3, ["seq", "id", "dt"])
+    """Records and windows that the 5 s sums leave out because the window had closed."""
+    rows = events(spark, base_dir).withColumn("slot", windows.slot_of("arrival_ts", 60))
+    clock = windows.slot_clock(windows.slot_maxima(rows, "dt"), 3)
+    late = windows.with_windows(rows, clock, "dt", 5, 3).where("late")
+    return late.select("seq", "id", "dt", F.col("window.start").alias("window_start"))
 
 
 def window_keys_10s(spark: SparkSession, base_dir: str) -> DataFrame:
-    """10 s windows every 5 s with a 5 s watermark, plus each window's and its predecessor's key."""
-    emitted, _, _ = replay.replay_window_sums(
-        _minute_events(spark, base_dir), ["id"], "_batch", "dt", 10, 5, 5, VALUES
-    )
-    return emitted.select(
+    """Sums over 10 s windows every 5 s, with each window's lookup key and its predecessor's."""
+    sums = append_window_sums(spark, recorded(base_dir), work_dir(spark, "device_window_keys"), 10, 5, 5)
+    return sums.select(
         "*",
         previous_window_key("start_ts", "id", 10, 5).alias("prev_lookup_key"),
         current_window_key("start_ts", "end_ts", "id").alias("curr_lookup_key"),
     )
 
 
-def sums_resume(spark: SparkSession, base_dir: str, stop_at: str = "2024-03-04 03:00:00") -> DataFrame:
-    """Stop the 3 s-watermark sums at ``stop_at`` (arrival time), then resume from saved state.
-
-    The first run emits its closed windows and saves the open windows and the
-    greatest event time; the second run starts from that state with the
-    records that arrived later.  Together they equal one uninterrupted run.
-    """
-    root = work_dir(spark, "device_sums_resume")
-    ev = _minute_events(spark, base_dir)
-    cut = F.lit(stop_at).cast("timestamp")
-    first_out, _, state = replay.replay_window_sums(
-        ev.where(F.col("arrival_ts") < cut), ["id"], "_batch", "dt", 5, 3, 3, VALUES
-    )
-    first_out.write.mode("errorifexists").json(f"{root}/out/first")
-    state.open_windows.write.mode("errorifexists").parquet(f"{root}/state/open_windows")
-    state.max_event_time.write.mode("errorifexists").parquet(f"{root}/state/max_event_time")
-    saved = replay.WindowSumsState(
-        spark.read.parquet(f"{root}/state/open_windows"), spark.read.parquet(f"{root}/state/max_event_time")
-    )
-    second_out, _, _ = replay.replay_window_sums(
-        ev.where(F.col("arrival_ts") >= cut), ["id"], "_batch", "dt", 5, 3, 3, VALUES, state=saved
-    )
-    second_out.write.mode("errorifexists").json(f"{root}/out/second")
-    return spark.read.schema(WINDOW_SUMS_SCHEMA).json([f"{root}/out/first", f"{root}/out/second"])
-
-
 # ---------------------------------------------------------------- previous-batch lookup
 
 LOOKUP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -220,49 +210,66 @@ def lookup_rows(ev: DataFrame, group: list[str], size_s: int = 20, slide_s: int
     )
 
 
-def batch_lookup_20s(spark: SparkSession, base_dir: str, slide_s: int = 10) -> DataFrame:
-    """Every 10 s batch summed alone per device and 20 s window, with the previous batch's value.
-
-    ``cached_value`` is the ``lookup_value`` the previous non-empty batch
-    stored under ``<id>_<start - 10 s>.0``, else ``NA``: memory is one batch deep.
-    """
-    ev = events(spark, base_dir).withColumn("batch_start", arrival_batch(slide_s))
-    rows = lookup_rows(ev, ["batch_start"], 20, slide_s)
-    order = Window.orderBy("batch_start")
-    batches = rows.select("batch_start").distinct().withColumn("_prev_batch", F.lag("batch_start").over(order))
-    cur = rows.join(batches, "batch_start")
+def attach_previous(rows: DataFrame, slots: DataFrame, slide_s: int = 10) -> DataFrame:
+    """Add what the slot before holds for the window one slide earlier, or ``NA``."""
+    cur = rows.join(slots, "slot")
     prev = rows.select(
-        F.col("batch_start").alias("_pb"),
-        F.col("id").alias("_pid"),
-        (F.col("_start") + replay.seconds(slide_s)).alias("_pnext"),
-        F.col("lookup_value").alias("_cached"),
-    )
-    cond = [cur["_prev_batch"] == prev["_pb"], cur["id"] == prev["_pid"], cur["_start"] == prev["_pnext"]]
-    return cur.join(prev, cond, "left").select(
-        "batch_start",
+        F.col("slot").alias("previous"),
         "id",
-        "start_ts",
-        "end_ts",
-        "sum_c1",
-        "sum_c2",
-        F.coalesce("_cached", F.lit("NA")).alias("cached_value"),
-        "lookup_key",
-        "lookup_value",
+        (F.col("_start") + windows.seconds(slide_s)).alias("_start"),
+        F.col("lookup_value").alias("cached_value"),
     )
+    found = cur.join(prev, ["previous", "id", "_start"], "left")
+    return found.select(*[c for c in rows.columns if c != "_start"], F.coalesce("cached_value", F.lit("NA")).alias("cached_value"))
 
 
-def attach_previous(rows: DataFrame, previous: DataFrame | None, slide_s: int = 10) -> DataFrame:
-    """Streaming form of the lookup: attach ``cached_value`` from the previous batch's rows."""
-    if previous is None:
-        return rows.withColumn("cached_value", F.lit("NA")).drop("_start")
-    prev = previous.select(
-        F.col("id").alias("_pid"),
-        F.col("lookup_key").alias("_pkey"),
-        F.col("lookup_value").alias("_cached"),
-    )
-    want = F.concat(F.col("id"), F.lit("_"), F.date_format(F.col("_start") - replay.seconds(slide_s), LOOKUP_TIME_FORMAT), F.lit(".0"))
-    joined = rows.join(prev, (rows["id"] == prev["_pid"]) & (want == prev["_pkey"]), "left")
-    return joined.select(*[c for c in rows.columns if c != "_start"], F.coalesce("_cached", F.lit("NA")).alias("cached_value"))
+def append_batch_lookup(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Sum every 10 s of arrivals alone by device and 20 s window, with the value of the 10 s before.
+
+    ``cached_value`` is the ``lookup_value`` that the arrivals before, if not empty, gave
+    for ``<id>_<start - 10 s>.0``, else ``NA``.  Another call with the same ``root`` goes on
+    with the files that arrived since.  Returns all rows written so far.
+    """
+    stream = event_stream(spark, source, 10)
+    windows.append_previous_slot(stream, root, lambda ev: lookup_rows(ev, ["slot"]), attach_previous).awaitTermination()
+    texts = ["id", "start_ts", "end_ts", "sum_c1", "sum_c2", "cached_value", "lookup_key", "lookup_value"]
+    rows = spark.read.schema(", ".join(["slot timestamp", *(f"{c} string" for c in texts)])).json(f"{root}/out")
+    return rows.select(F.col("slot").alias("batch_start"), *texts)
+
+
+def batch_lookup_20s(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window sums of every 10 s of arrivals, with those of the arrivals before."""
+    return append_batch_lookup(spark, recorded(base_dir), work_dir(spark, "device_batch_lookup"))
+
+
+# ---------------------------------------------------------------- first deliveries
+
+
+def append_first_deliveries(spark: SparkSession, source: str, root: str) -> DataFrame:
+    """Append every payload to a table once, as its first record delivered it.
+
+    The state of the stream is an index of all payloads ever seen; with many, let Spark
+    keep it on disk (``spark.sql.streaming.stateStore.providerClass``).  Records must arrive
+    in the order of ``seq``: a payload is new if its first record comes after all stored ones.
+    Another call with the same ``root`` goes on with the files that arrived since.
+    """
+    raw = jobs.record_stream(spark, source, spark.read.parquet(source).schema)
+    first = raw.groupBy(F.sha2("data", 256).alias("digest")).agg(F.min(F.struct("seq", "arrival_ts", "shard", "data")).alias("first")).select("first.*")
+    stored = jobs.table_of_batches(first, f"{root}/table")
+
+    def only_new(rows: DataFrame, batch_id: int) -> DataFrame:
+        before = stored().where(F.col("batch_id") < batch_id)
+        last = before.agg(F.max(F.struct("batch_id", "seq"))).first()[0]
+        return rows.where(F.col("seq") > last.seq) if last else rows
+
+    jobs.sink_batches(first, f"{root}/table", f"{root}/checkpoint", mode="update", transform=only_new).awaitTermination()
+    return decode_device_payload(stored(), keep=["seq", "arrival_ts", "shard"])
+
+
+def drop_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The device stream with each payload once."""
+    records(spark, base_dir)
+    return append_first_deliveries(spark, recorded(base_dir), work_dir(spark, "device_first_deliveries"))
 
 
 # ---------------------------------------------------------------- live stream
@@ -304,6 +311,11 @@ ev AS (SELECT seq, arrival_ts,
 
 DECODE_STREAM_SQL = "WITH " + _DECODED + "\nSELECT seq, dt, id, c1, c2 FROM ev"
 
+DROP_REDELIVERIES_SQL = "WITH " + _DECODED + """
+SELECT seq, ev.arrival_ts, shard, dt, id, c1, c2
+FROM ev JOIN (SELECT min(seq) AS seq FROM device_records GROUP BY data) USING (seq)
+JOIN (SELECT seq, shard FROM device_records) USING (seq)"""
+
 HOURLY_TOTALS_SQL = "WITH " + _DECODED + """
 SELECT id, date_trunc('hour', dt) AS hour, count(*) AS n_records, sum(c1)::BIGINT AS sum_c1,
        sum(c2)::BIGINT AS sum_c2, count(*) FILTER (WHERE c2 IS NULL) AS n_null_c2

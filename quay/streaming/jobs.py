@@ -15,9 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from quay.functions.text import json_unescape
 
 # Round-trip options for CSV sinks: full timestamp precision and NULL kept apart
 # from the empty string.
@@ -100,28 +99,12 @@ def sink_files(
     return _start(writer, available_now, interval)
 
 
-def window_sums(
-    stream: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size_s: int,
-    slide_s: int,
-    delay_s: int,
-    values: Sequence[str],
-) -> DataFrame:
-    """Watermarked sliding-window sums: ``keys, start_ts, end_ts, sum_<v>...``.
-
-    In append mode each window is emitted once, after the watermark passes its
-    end; rows for a window that already closed are dropped as late.
-    """
-    w = F.window(time, f"{size_s} seconds", f"{slide_s} seconds")
-    return (
-        stream.where(F.col(time).isNotNull())
-        .withWatermark(time, f"{delay_s} seconds")
-        .groupBy(*keys, w.alias("_w"))
-        .agg(*[F.sum(v).alias(f"sum_{v}") for v in values])
-        .select(*keys, F.col("_w.start").alias("start_ts"), F.col("_w.end").alias("end_ts"), *[f"sum_{v}" for v in values])
-    )
+def table_of_batches(like: DataFrame, path: str) -> Callable[[], DataFrame]:
+    """Create a table with the columns of ``like`` where there is none yet; the result reads it."""
+    spark = like.sparkSession
+    spark.createDataFrame([], like.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
+    return lambda: spark.read.schema(schema).parquet(path)
 
 
 def sink_batches(
@@ -140,10 +123,13 @@ def sink_batches(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                out = transform(batch, batch_id) if transform else batch
+                out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _start(writer, available_now, interval)
@@ -156,55 +142,3 @@ def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> Da
     rows = spark.read.parquet(out_dir)
     cols = [c for c in rows.columns if c != "batch_id"]
     return pick_per_key(rows, keys, [F.col("batch_id")]).select(*cols)
-
-
-def unescape_to_text(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Decode each payload as text, apply the unescape chain and append it as a text line."""
-    lines = stream.select(json_unescape(F.col("data").cast("string")).alias("value"))
-    return sink_files(lines, "text", out_dir, checkpoint, **trigger)
-
-
-def previous_batch_lookup(
-    stream: DataFrame,
-    out_dir: str,
-    state_dir: str,
-    checkpoint: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    attach: Callable[[DataFrame, DataFrame | None], DataFrame],
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Per micro-batch: summarise the batch, look results up in the previous batch's state.
-
-    ``summarise(batch)`` gives this batch's rows; ``attach(rows, previous)``
-    adds the looked-up columns (``previous`` is None when there is no earlier
-    state) and is also what gets stored as state.  State lives in
-    ``<state_dir>/batch_id=<n>`` and the newest one before the current batch is
-    used, so a restarted query keeps its memory and a replayed batch reads the
-    same state as the first attempt.  Empty batches are skipped.
-    """
-    from pyspark.errors import AnalysisException
-
-    def previous_state(spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            state = spark.read.parquet(state_dir)
-        except AnalysisException:
-            return None
-        earlier = state.where(F.col("batch_id") < batch_id)
-        newest = earlier.select(F.max("batch_id")).scalar()
-        prev = earlier.where(F.col("batch_id") == newest).drop("batch_id")
-        return None if prev.isEmpty() else prev
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        rows = summarise(batch)
-        prev = previous_state(spark, batch_id)
-        out = attach(rows, prev)
-        out.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{state_dir}/batch_id={batch_id}")
-        stored.write.mode("overwrite").json(f"{out_dir}/batch_id={batch_id}")
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    return _start(writer, available_now, interval)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quay.plans import device
-from quay.streaming import jobs, replay
+from quay.streaming import windows
 from quay.streaming.decode import decode_device_payload
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
@@ -20,9 +20,9 @@ CASES = [
     (device.update_mode_totals, device.UPDATE_MODE_TOTALS_SQL),
     (device.late_records, device.LATE_RECORDS_SQL),
     (device.window_keys_10s, device.WINDOW_KEYS_10S_SQL),
-    (device.sums_resume, device.SLIDING_SUMS_3S_SQL),
     (device.batch_lookup_20s, device.BATCH_LOOKUP_20S_SQL),
     (device.decode_stream, device.DECODE_STREAM_SQL),
+    (device.drop_redeliveries, device.DROP_REDELIVERIES_SQL),
 ]
 
 
@@ -77,116 +77,60 @@ def test_window_keys_example(spark):
 
     df = spark.createDataFrame([(datetime(2024, 1, 1, 0, 0, 10), "a")], "start_ts timestamp, id string")
     r = df.select(
-        current_window_key("start_ts", F.col("start_ts") + replay.seconds(10), "id").alias("cur"),
+        current_window_key("start_ts", F.col("start_ts") + windows.seconds(10), "id").alias("cur"),
         previous_window_key("start_ts", "id", 10, 5).alias("prev"),
     ).first()
     assert r.cur == "2024-01-01T00:00:10 2024-01-01T00:00:20_a"
     assert r.prev == "2024-01-01T00:00:05 2024-01-01T00:00:15_a"
 
 
-# ------------------------------------------------ replay equals a real stream
+# ------------------------------------------------ streams that stop and go on
 
+ARRIVED = "seq long, arrival_ts timestamp, data binary, shard string"
+START = datetime(2024, 3, 4)
 
-def _made_up_stream(n_batches=7, per_batch=40, seed=7):
-    """Records made up for the test: three devices (one NULL), late and undecodable rows."""
-    rnd = random.Random(seed)
-    t0 = datetime(2024, 3, 4, 0, 0, 0)
-    rows, seq = [], 0
-    for b in range(n_batches):
-        for _ in range(per_batch):
-            arrival = t0 + timedelta(minutes=b, seconds=rnd.uniform(0, 59.9))
-            lag = rnd.choice([0.1, 0.5, 1, 2, 4, 9, 30, 75]) if rnd.random() < 0.3 else rnd.uniform(0, 0.9)
-            dt = arrival - timedelta(seconds=lag)
-            dev = rnd.choice(["a", "b", None])
-            body = {"dt": dt.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3], "id": dev, "c1": rnd.randint(0, 9)}
-            if rnd.random() < 0.8:
-                body["c2"] = rnd.randint(0, 9)
-            text = json.dumps(body) if rnd.random() < 0.95 else "heartbeat"
-            rows.append((seq, arrival, b, text.encode()))
-            seq += 1
-    return rows
 
+def made_up_records(minutes=7, per_minute=40, seed=7):
+    """Records made up for the test: three devices (one null), late and undecodable ones."""
+    rng = random.Random(seed)
+    for minute in range(minutes):
+        for n in range(per_minute):
+            arrival = START + timedelta(minutes=minute, seconds=rng.uniform(0, 59.9))
+            lag = rng.choice([0.1, 1, 4, 9, 30, 75]) if rng.random() < 0.3 else rng.uniform(0, 0.9)
+            body = {"dt": (arrival - timedelta(seconds=lag)).isoformat(timespec="milliseconds"), "id": rng.choice(["a", "b", None]), "c1": n % 10, "c2": n % 7 or None}
+            yield minute * per_minute + n, arrival, (json.dumps(body) if rng.random() < 0.95 else "heartbeat").encode(), f"s{n % 3}"
 
-def _land(spark, rows, folder, batches):
-    os.makedirs(folder, exist_ok=True)
-    for b in batches:
-        part = [(s, a, d) for (s, a, bb, d) in rows if bb == b]
-        df = spark.createDataFrame(part, "seq long, arrival_ts timestamp, data binary").coalesce(1)
-        out = os.path.join(folder, f"_tmp_{b}")
-        df.write.parquet(out)
-        [f] = [x for x in os.listdir(out) if x.endswith(".parquet")]
-        target = os.path.join(folder, f"batch-{b:04d}.parquet")
-        os.rename(os.path.join(out, f), target)
-        os.utime(target, (1_700_000_000 + b, 1_700_000_000 + b))
 
-
-SCHEMA = "seq long, arrival_ts timestamp, data binary"
-
-
-def _live_sums(spark, landing, out, ckpt, size, slide, delay):
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromDDL(SCHEMA)
-    stream = jobs.record_stream(spark, landing, schema, max_files_per_trigger=1)
-    ev = decode_device_payload(stream, keep=["seq"])
-    sums = jobs.window_sums(ev, ["id"], "dt", size, slide, delay, ["c1", "c2"])
-    jobs.sink_files(sums, "json", out, ckpt).awaitTermination()
-
-
-@pytest.mark.parametrize("size,slide,delay", [(5, 3, 3), (10, 5, 5)])
-def test_replay_equals_live_stream(spark, size, slide, delay):
-    rows = _made_up_stream()
+def run_in_steps(spark, job, cuts):
+    """Run ``job`` again after every part of the records has landed."""
     root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
-    _land(spark, rows, f"{root}/landing", range(7))
-    _live_sums(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", size, slide, delay)
-    live = spark.read.schema(device.WINDOW_SUMS_SCHEMA).json(f"{root}/out")
-
-    batch = spark.createDataFrame([(s, a, d, b) for (s, a, b, d) in rows], SCHEMA + ", b int")
-    ev = decode_device_payload(batch, keep=["seq", "b"])
-    emitted, _, _ = replay.replay_window_sums(
-        ev, ["id"], "b", "dt", size, slide, delay, ["c1", "c2"], late_rule="previous_batch"
-    )
-    assert sorted(rows_of_spark(live), key=str) == sorted(rows_of_spark(emitted), key=str)
-    assert replay.late_rows(ev, "b", "dt", size, slide, delay, ["seq"], late_rule="previous_batch").count() > 0
-
-
-def test_stream_restart_from_checkpoint(spark):
-    rows = _made_up_stream(seed=11)
-    root = tempfile.mkdtemp(prefix="restart-", dir=spark.conf.get("spark.checkpoint.dir"))
-    _land(spark, rows, f"{root}/landing", range(4))
-    _live_sums(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", 5, 3, 3)
-    _land(spark, rows, f"{root}/landing", range(4, 7))
-    _live_sums(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", 5, 3, 3)
-    resumed = spark.read.schema(device.WINDOW_SUMS_SCHEMA).json(f"{root}/out")
-
-    batch = spark.createDataFrame([(s, a, d, b) for (s, a, b, d) in rows], SCHEMA + ", b int")
-    ev = decode_device_payload(batch, keep=["seq", "b"])
-    first, _, state = replay.replay_window_sums(ev.where("b < 4"), ["id"], "b", "dt", 5, 3, 3, ["c1", "c2"])
-    second, _, _ = replay.replay_window_sums(ev.where("b >= 4"), ["id"], "b", "dt", 5, 3, 3, ["c1", "c2"], state=state)
-    whole, _, _ = replay.replay_window_sums(ev, ["id"], "b", "dt", 5, 3, 3, ["c1", "c2"])
-    # The restarted live stream emits every window once.  Which rows near the
-    # restart count can differ from an uninterrupted live run: the run that
-    # stops ends with a no-data batch that advances the late-row watermark.
-    keys = [(r.id, r.start_ts) for r in resumed.collect()]
-    assert len(keys) == len(set(keys)) > 0
-    # The replay's rule does not depend on where a run stops.
-    assert sorted(rows_of_spark(first.unionByName(second)), key=str) == sorted(rows_of_spark(whole), key=str)
-
-
-def test_update_mode_final_values_equal_replay(spark):
-    from pyspark.sql.types import StructType
-
-    rows = _made_up_stream(seed=5)
-    root = tempfile.mkdtemp(prefix="update-", dir=spark.conf.get("spark.checkpoint.dir"))
-    _land(spark, rows, f"{root}/landing", range(7))
-    stream = jobs.record_stream(spark, f"{root}/landing", StructType.fromDDL(SCHEMA), max_files_per_trigger=1)
-    sums = jobs.window_sums(decode_device_payload(stream, keep=["seq"]), ["id"], "dt", 5, 3, 3, ["c1", "c2"])
-    jobs.sink_batches(sums, f"{root}/out", f"{root}/ckpt", mode="update").awaitTermination()
-    live = jobs.latest_per_key(spark, f"{root}/out", ["id", "start_ts"])
-
-    batch = spark.createDataFrame([(s, a, d, b) for (s, a, b, d) in rows], SCHEMA + ", b int")
-    _, updated, _ = replay.replay_window_sums(
-        decode_device_payload(batch, keep=["seq", "b"]), ["id"], "b", "dt", 5, 3, 3, ["c1", "c2"],
-        late_rule="previous_batch",
-    )
-    assert sorted(rows_of_spark(live.select(*updated.columns)), key=str) == sorted(rows_of_spark(updated), key=str)
+    rows = spark.createDataFrame(list(made_up_records()), ARRIVED).coalesce(1)
+    out = None
+    for begin, end in zip([0, *cuts], [*cuts, 99], strict=True):
+        minute = (F.unix_seconds("arrival_ts") - F.unix_seconds(F.lit(START))) / 60
+        rows.where((minute >= begin) & (minute < end)).write.mode("append").parquet(f"{root}/landing")
+        out = job(spark, f"{root}/landing", f"{root}/job")
+    return sorted(rows_of_spark(out), key=str)
+
+
+@pytest.mark.parametrize("job", [device.append_window_sums, device.append_batch_lookup, device.append_first_deliveries])
+def test_restarts_do_not_change_results(spark, job):
+    os.makedirs(spark.conf.get("spark.checkpoint.dir"), exist_ok=True)
+    whole = run_in_steps(spark, job, [])
+    assert len(whole) > 100
+    assert run_in_steps(spark, job, [3]) == whole
+    assert run_in_steps(spark, job, [1, 2, 5]) == whole
+
+
+def test_late_records_are_those_that_sums_leave_out(spark):
+    rows = spark.createDataFrame(list(made_up_records()), ARRIVED)
+    events = decode_device_payload(rows, keep=["seq", "arrival_ts"]).withColumn("slot", windows.slot_of("arrival_ts", 60))
+    clock = windows.slot_clock(windows.slot_maxima(events, "dt"), 3)
+    found = windows.with_windows(events, clock, "dt", 5, 3).collect()
+    latest = {}
+    for r in found:
+        latest[r.slot] = max(latest.get(r.slot, r.dt), r.dt)
+    for r in found:
+        before = [t for slot, t in latest.items() if slot < r.slot]
+        assert r.late == bool(before and r.window.end <= max(before) - timedelta(seconds=3))
+    assert 0 < sum(r.late for r in found) < len(found)
