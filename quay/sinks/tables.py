@@ -99,33 +99,43 @@ def register_table(
 ) -> None:
     """Create the catalog table over ``location`` if absent, else re-point it there.
 
-    A partitioned table is defined anew and its partitions are recovered from
-    the folders: a new partition is invisible until it is registered, and one
-    that the new version lacks would still serve the old version's rows.  Give
-    ``ddl`` where partition values could be read as another type.
+    A partitioned table is a view over a table of its own for each version, since its
+    partitions can't be changed in one step; replacing the view switches readers at once.
+    Tables of earlier versions stay until their owner drops them.  Give ``ddl`` where
+    partition values could be read as another type.
     """
-    ident = quote_ident(name)
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name.split('.')[0])}")
-    exists = spark.catalog.tableExists(name)
-    if exists and partition_by:
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} owns its files, so defining it anew would delete them")
-        spark.sql(f"DROP TABLE {ident}")
-        exists = False
-    if not exists:
-        if partition_by and not ddl:
-            ddl = columns_ddl(spark.read.parquet(location).schema)
-        cols = f"({ddl}) " if ddl else ""
-        parts = f"PARTITIONED BY ({', '.join(quote_ident(p) for p in partition_by)}) " if partition_by else ""
-        spark.sql(f"CREATE TABLE {ident} {cols}USING parquet {parts}LOCATION '{location}'")
-    else:
-        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
+        table = new_version_name(spark, name)
+        parts = ", ".join(quote_ident(p) for p in partition_by)
+        ddl = ddl or columns_ddl(spark.read.parquet(location).schema)
+        spark.sql(f"CREATE TABLE {quote_ident(table)} ({ddl}) USING parquet PARTITIONED BY ({parts}) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {quote_ident(table)} RECOVER PARTITIONS")
+        switch_view(spark, name, table)
+        return
+    ident = quote_ident(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+    else:
+        cols = f"({ddl}) " if ddl else ""
+        spark.sql(f"CREATE TABLE {ident} {cols}USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {ident}")
 
 
+def new_version_name(spark: SparkSession, name: str) -> str:
+    """A name for the table behind one version of the view ``name``; its database is made if absent."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(name.split('.')[0])}")
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def switch_view(spark: SparkSession, name: str, table: str, columns: Sequence[str] = ("*",)) -> None:
+    """Let the view ``name`` show ``table`` from now on; queries that run already keep what they read."""
+    shown = ", ".join(c if c == "*" else quote_ident(c) for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_ident(name)} AS SELECT {shown} FROM {quote_ident(table)}")
+
+
 def overwrite_table(
     spark: SparkSession,
     df: DataFrame,
