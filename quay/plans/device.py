@@ -12,11 +12,13 @@ arrived since the last one and stops.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quay.functions.time import current_window_key, previous_window_key
+from quay.operators.udfs import udf_with_side_input
 from quay.session import accept_repeated_keys, read_table, use_utc, work_dir
 from quay.streaming import jobs, windows
 from quay.streaming.decode import decode_device_payload
@@ -119,6 +121,29 @@ def previous_window(spark: SparkSession, base_dir: str, size_s: int = 20, slide_
     )
 
 
+def outlier_readings(spark: SparkSession, base_dir: str, most_devices: int = 1_000_000) -> DataFrame:
+    """Readings of c2 more than three interquartile ranges outside their device's quartiles.
+
+    Quartiles are exact.  A vectorised function judges the readings, with the limits of all
+    devices as a constant beside it; beyond ``most_devices``, the limits are joined instead.
+    """
+    readings = events(spark, base_dir).where("id IS NOT NULL AND c2 IS NOT NULL").select("seq", "id", "dt", "c2")
+    quartile = lambda share: f"percentile_disc({share}) WITHIN GROUP (ORDER BY c2)"
+    quartiles = readings.groupBy("id").agg(F.expr(quartile(0.25)).cast("long").alias("q1"), F.expr(quartile(0.75)).cast("long").alias("q3"))
+    low, high = F.col("q1") - 3 * (F.col("q3") - F.col("q1")), F.col("q3") + 3 * (F.col("q3") - F.col("q1"))
+    limits = quartiles.select("id", low.alias("low"), high.alias("high"))
+    few = limits.limit(most_devices + 1).toPandas()
+    if len(few) > most_devices:
+        return readings.join(limits, "id").where("c2 < low OR c2 > high").select("seq", "id", "dt", "c2", "low", "high")
+
+    def judge(ids: pd.Series, values: pd.Series, known: pd.DataFrame) -> pd.DataFrame:
+        own = known.loc[ids].reset_index(drop=True)
+        return own.assign(outside=(values.to_numpy() < own["low"]) | (values.to_numpy() > own["high"]))
+
+    judged = udf_with_side_input(spark, judge, few.set_index("id"), "low long, high long, outside boolean")("id", "c2")
+    return readings.withColumn("j", judged).where("j.outside").select("seq", "id", "dt", "c2", "j.low", "j.high")
+
+
 # ---------------------------------------------------------------- watermarked sliding sums
 
 
@@ -181,6 +206,13 @@ def window_keys_10s(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def window_keys_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each 10 s window next to the sums of its predecessor, found by its lookup key."""
+    found = window_keys_10s(spark, base_dir)
+    before = found.select(F.col("curr_lookup_key").alias("prev_lookup_key"), F.col("sum_c1").alias("prev_sum_c1"), F.col("sum_c2").alias("prev_sum_c2"))
+    return found.join(before, "prev_lookup_key", "left").select(*WINDOW_SUMS_SCHEMA.names, "prev_sum_c1", "prev_sum_c2")
+
+
 # ---------------------------------------------------------------- previous-batch lookup
 
 LOOKUP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -360,6 +392,17 @@ SELECT *, strftime(start_ts - INTERVAL 5 SECOND, '%Y-%m-%dT%H:%M:%S') || ' '
           AS curr_lookup_key
 FROM sums WHERE end_ts <= (SELECT max(dt) FROM e) - INTERVAL 5 SECOND"""
 
+WINDOW_KEYS_LOOKUP_SQL = "WITH w AS (" + WINDOW_KEYS_10S_SQL + """)
+SELECT a.id, a.start_ts, a.end_ts, a.sum_c1, a.sum_c2, b.sum_c1 AS prev_sum_c1, b.sum_c2 AS prev_sum_c2
+FROM w a LEFT JOIN w b ON b.curr_lookup_key = a.prev_lookup_key"""
+
+OUTLIER_READINGS_SQL = "WITH " + _DECODED + """,
+r AS (SELECT seq, id, dt, c2, row_number() OVER (PARTITION BY id ORDER BY c2) AS place, count(*) OVER (PARTITION BY id) AS n
+      FROM ev WHERE id IS NOT NULL AND c2 IS NOT NULL),
+q AS (SELECT id, max(c2) FILTER (WHERE place = (n + 3) // 4) AS q1, max(c2) FILTER (WHERE place = (3 * n + 3) // 4) AS q3 FROM r GROUP BY id),
+l AS (SELECT id, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high FROM q)
+SELECT seq, id, dt, c2, low, high FROM r JOIN l USING (id) WHERE c2 < low OR c2 > high"""
+
 PREVIOUS_WINDOW_SQL = "WITH " + _DECODED + """,
 x AS (SELECT ev.*, epoch_ms((epoch_ms(dt) // 10000 - k) * 10000) AS ws FROM ev, range(2) r(k) WHERE dt IS NOT NULL),
 s AS (SELECT id, ws AS start_ts, ws + INTERVAL 20 SECOND AS end_ts, sum(c1)::BIGINT AS sum_c1, sum(c2)::BIGINT AS sum_c2

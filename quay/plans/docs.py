@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quay.functions.json import compact_json, read_json
-from quay.session import read_table, work_dir
+from quay.functions.json import compact_json, json_is_object, parse_json, read_json
+from quay.session import accept_repeated_keys, read_table, work_dir
 
 
 def collection_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,3 +65,50 @@ def search_bulk(spark: SparkSession, base_dir: str, index: str = "docs") -> Data
         f"{root}/bulk"
     )
     return pairs
+
+
+def field_types(body: str | None) -> set[tuple[str, str]] | None:
+    """Every field path of a JSON document with the types found there; None if it is no JSON object."""
+    try:
+        doc = read_json(body or "")
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    found, left = set(), [("", doc)]
+    while left:
+        path, value = left.pop()
+        if isinstance(value, dict):
+            inner = [(f"{path}.{name}" if path else name, v) for name, v in value.items()]
+        else:
+            inner = [(f"{path}[]", v) for v in value]
+        found.update((p, JSON_TYPES[type(v)]) for p, v in inner)
+        left += [(p, v) for p, v in inner if isinstance(v, dict | list)]
+    return found
+
+
+JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
+
+def _count_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many documents of a task have each path and type."""
+    counts = Counter()
+    for batch in batches:
+        for body in batch["body"]:
+            counts.update(field_types(body) or ())
+    # Half a surrogate pair in a name has no UTF-8 form.
+    rows = [(path.encode("utf-8", "replace").decode(), kind, n) for (path, kind), n in counts.items()]
+    yield pd.DataFrame(rows, columns=["path", "json_type", "n"])
+
+
+def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field path of a document collection, the JSON types found there and in how many documents.
+
+    Documents that are no JSON objects are listed in a report beside the result.
+    """
+    accept_repeated_keys(spark)
+    root = work_dir(spark, "docs_field_profile")
+    docs = read_table(spark, base_dir, "doc_exports")
+    docs.where(~json_is_object(parse_json("body"))).select("doc_id", "body").write.parquet(f"{root}/no_objects")
+    counts = docs.select("body").mapInPandas(_count_types, "path string, json_type string, n long")
+    return counts.groupBy("path", "json_type").agg(F.sum("n").alias("n_docs"))

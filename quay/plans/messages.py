@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from quay.functions.json import compact_json, read_json
+from quay.functions.json import compact_json, json_string, parse_json, read_json
 from quay.functions.text import json_unescape
+from quay.operators.asof import json_entry, latest_known, map_get
+from quay.plans import device
 from quay.session import read_table, use_utc, work_dir
 from quay.streaming import jobs
 
@@ -95,9 +97,30 @@ def nested_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("seq", d.alias("_d")).select("seq", "_d.device", "_d.body", "_d.depth")
 
 
+def last_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message with the latest reading of its device that had arrived by then, or ``NA``."""
+    readings = device.events(spark, base_dir).where("dt IS NOT NULL AND id IS NOT NULL")
+    number = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("null"))
+    readings = readings.select(F.col("id").alias("device"), "arrival_ts", "dt", "seq", F.concat(number("c1"), F.lit("_"), number("c2")).alias("reading"))
+    sent = messages(spark, base_dir).select("seq", json_string(parse_json(F.col("data").cast("string")), "device").alias("device"), "arrival_ts")
+    found = latest_known(sent, readings, "device", "arrival_ts", ["dt", "seq"])
+    cache = F.when(F.col("known").isNotNull(), F.create_map(F.coalesce("device", F.lit("")), "known.reading"))
+    found = found.withColumn("reading", map_get(cache, F.col("device"), F.lit("NA")))
+    return found.select("seq", "device", F.col("known.dt").alias("reading_ts"), "reading", json_entry(F.col("device"), F.col("reading")).alias("entry"))
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 UNESCAPE_TEXT_SQL = r"""
 SELECT seq, replace(replace(replace(replace(decode(data), '\\\"', '"'), '\"', '"'), '"{', '{'), '"}"', '}') AS text
 FROM wrapped_messages
 """
+
+LAST_READING_SQL = "WITH " + device._DECODED + """,
+m AS (SELECT seq, CAST(arrival_ts AS TIMESTAMP) AS at, CASE WHEN json_valid(decode(data)) AND json_type(decode(data)) = 'OBJECT'
+        AND json_type(decode(data), '$.device') = 'VARCHAR' THEN decode(data)->>'$.device' END AS device FROM wrapped_messages),
+r AS (SELECT m.seq, m.device, ev.dt AS reading_ts,
+        coalesce(CASE WHEN ev.seq IS NOT NULL THEN coalesce(CAST(c1 AS VARCHAR), 'null') || '_' || coalesce(CAST(c2 AS VARCHAR), 'null') END, 'NA') AS reading
+      FROM m LEFT JOIN ev ON ev.id = m.device AND ev.dt IS NOT NULL AND ev.arrival_ts <= m.at
+      QUALIFY row_number() OVER (PARTITION BY m.seq ORDER BY ev.dt DESC NULLS LAST, ev.seq DESC) = 1)
+SELECT *, CASE WHEN device IS NOT NULL THEN '{' || to_json(device) || ':' || to_json(reading) || '}' END AS entry FROM r"""

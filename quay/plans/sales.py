@@ -20,6 +20,7 @@ from quay.functions.parse import parse_cents, parse_date_dual, parse_int_text
 from quay.operators import keyed
 from quay.session import read_table, unique_name, use_utc, work_dir
 from quay.sinks import tables
+from quay.sources.files import scan_csv_by_header
 
 SALES_COLUMNS = ["txn_id", "txn_date", "customer_id", "product_id", "quantity", "total_sales"]
 KEY = ["txn_id"]
@@ -260,6 +261,32 @@ def delete_by_key(spark: SparkSession, base_dir: str, batch_no: int = 1) -> Data
     return spark.read.parquet(path)
 
 
+def merge_on_read_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current sales rows from the first load, later uploads and deletes, none of them rewritten.
+
+    Uploads and key-only delete records are appended to a change log.  Of each key, the latest
+    batch counts, and its delete before its rows.
+    """
+    root = work_dir(spark, "sales_merge_on_read")
+    rows = _txn(spark, base_dir).withColumn("is_delete", F.lit(False))
+    rows.where("batch_no = 0").write.parquet(f"{root}/base")
+    rows.where("batch_no > 0").write.mode("append").parquet(f"{root}/changes")
+    _deletes(spark, base_dir).withColumn("is_delete", F.lit(True)).write.mode("append").parquet(f"{root}/changes")
+    base, changes = spark.read.parquet(f"{root}/base"), spark.read.schema(rows.schema).parquet(f"{root}/changes")
+    order = ["batch_no", "is_delete", "total_sales", "txn_date", "customer_id", "product_id", "quantity"]
+    return keyed.merge_on_read(base, changes, ["txn_id"], order, delete_flag="is_delete").select(*SALES_COLUMNS)
+
+
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """All CSV deliveries below ``folder`` as one text table; ``batch_no`` comes from their folders.
+
+    Each file's columns are matched by its own header, whatever their order and case.
+    """
+    rows = scan_csv_by_header(spark, folder)
+    batch = F.regexp_extract("path", "/batch_no=([0-9]+)/", 1).cast("int")
+    return rows.select(*SALES_COLUMNS, batch.alias("batch_no"))
+
+
 def precombine_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per key over all upsert files: the greatest total compared as text.
 
@@ -507,3 +534,13 @@ UNION ALL
 SELECT txn_id, txn_date, customer_id, product_id, CAST(NULL AS VARCHAR), total_sales, 'web'
 FROM txn_rows WHERE batch_no = 1
 """
+
+MERGE_ON_READ_TOMBSTONES_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT {_COLS}, batch_no, false AS gone FROM txn_rows
+  UNION ALL SELECT txn_id, NULL, NULL, NULL, NULL, NULL, batch_no, true FROM txn_deletes)
+WHERE txn_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY batch_no DESC, gone DESC, total_sales DESC NULLS LAST,
+  txn_date DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST) = 1 AND NOT gone"""
+
+CSV_HEADERS_LOAD_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in SALES_COLUMNS) + ", batch_no FROM txn_rows"

@@ -61,14 +61,12 @@ def exact_file_glob(path: str) -> str:
     return f"{head}[{last}]"
 
 
-def json_file_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of JSON-lines files landing under ``path`` under a declared schema."""
-    reader = spark.readStream.schema(schema)
+def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of text files landing anywhere below ``path``, as ``value``."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(path)
+    return reader.text(path)
 
 
 def _start(writer, available_now: bool, interval: str | None) -> StreamingQuery:
