@@ -53,7 +53,8 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Codes of a set, and how many of them any set with a Jaccard similarity of ``percent`` or more shares at least."""
     n, out, least_shared = len(shingles), [], []
     level = int(np.log(n) / np.log(LEVEL))
-    for level in range(max(0, level - 1), level + 3):
+    above = int(np.ceil(np.log(100 / percent) / np.log(LEVEL)))  # levels up to the largest similar set
+    for level in range(max(0, level - 1), level + above + 2):
         least, most = int(np.ceil(LEVEL**level)), int(np.ceil(LEVEL ** (level + 1))) - 1
         if not (n <= most and 100 * n >= percent * least):
             continue

@@ -8,7 +8,7 @@ from quay.llm.components import components
 from quay.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from quay.llm.repeats import remove_repeats
 from quay.llm.scratch import Scratch
-from quay.llm.similarity import divide_skip, drop_near_duplicates, similar_documents
+from quay.llm.similarity import divide_skip, drop_near_duplicates, signatures, similar_documents
 from tests.llm.rows import frame, texts
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -117,3 +117,19 @@ def test_empty_tables(spark):
     df = frame(spark, texts(5)).limit(0)
     for result in (exact_duplicates(df), similar_documents(df, 4, 85), remove_repeats(df), drop_exact_duplicates(df), drop_near_duplicates(df)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("percent", [20, 30, 40, 50, 85])
+def test_similar_sets_share_enough_signatures(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(150):
+        shared = int(rng.integers(1, 400))
+        # As different as two similar sets can be, with the others dealt to both in any way.
+        others = shared * (100 - percent) // percent
+        codes = np.unique(rng.integers(0, 2**63, shared + others, dtype=np.uint64))
+        cut = int(rng.integers(0, others + 1))
+        one, two = np.sort(np.delete(codes, np.s_[:cut])), np.sort(codes[: len(codes) - (others - cut)])
+        if len(np.intersect1d(one, two)) * 100 < percent * len(codes) or np.array_equal(one, two):
+            continue
+        (a, least_a), (b, least_b) = signatures(one, percent), signatures(two, percent)
+        assert len(np.intersect1d(a, b)) >= max(least_a, least_b, 1)
