@@ -115,6 +115,10 @@ class Automaton:
                     yield a, b
 
 
+#: Marks a cut in a text.
+CUT = " \u2026 "
+
+
 def overlaps(df: DataFrame, items: DataFrame, item_id: str, item_text: str, window: int = 10, text_col: str = "text") -> DataFrame:
     """Add ``overlap`` to ``df``: which of its words stand in a window of a test item.
 
@@ -202,14 +206,15 @@ def remove_overlaps(df: DataFrame, max_words: int, max_share: float, text_col: s
     """Cut hit stretches out of the texts of a frame with ``overlap``.
 
     Texts with at most ``max_words`` hit words and at most ``max_share`` of their
-    words hit stay whole.
+    words hit stay whole.  An ellipsis stands where text was cut out between two parts;
+    it counts as a word, so that the words around it don't form a new window.
     """
     data, spans = F.col(text_col).cast("binary"), F.col("overlap.spans")
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["begin"] + s["size"]))
     ends = F.concat(F.transform(spans, lambda s: s["begin"]), F.array(F.octet_length(text_col).cast("long")))
     kept = F.zip_with(starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
     over = (F.col("overlap.n_hit") > max_words) | (F.col("overlap.n_hit") > max_share * F.col("overlap.n_words"))
-    return df.withColumn(text_col, F.when(over & (F.size(spans) > 0), F.array_join(kept, "")).otherwise(F.col(text_col)))
+    return df.withColumn(text_col, F.when(over & (F.size(spans) > 0), F.array_join(F.filter(kept, lambda part: F.trim(part) != ""), CUT)).otherwise(F.col(text_col)))
 
 
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_hit_stretches_are_cut_out(spark):
     df = spark.createDataFrame([("Añb one two three four cé end",), ("one two",), (None,)], "text string")
     items = spark.createDataFrame([("i", "two three four")], "id string, t string")
     cut = remove_overlaps(overlaps(df, items, "id", "t", 3), 2, 0.9)
-    assert [r.text for r in cut.collect()] == ["Añb one  cé end", "one two", None]
+    assert [r.text for r in cut.collect()] == ["Añb one  …  cé end", "one two", None]
 
 
 def test_documents_only_lose_their_benchmark_passages(spark, tmp_path):
@@ -55,10 +55,18 @@ def test_documents_only_lose_their_benchmark_passages(spark, tmp_path):
     rows = [(1, f"{own} {item} end"), (2, f"{own} a short one"), (3, f"mostly {item}"), (4, own), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text").cast("long"))
     got = {r.doc_id: (r.text, r.n_chars) for r in drop_benchmark_text(spark, docs, str(tmp_path)).collect()}
-    want = {1: f"{own}  end", 2: f"{own} a ", 4: own, 5: None}
+    want = {1: f"{own}  …  end", 2: f"{own} a ", 4: own, 5: None}
     assert got == {i: (t, t and len(t)) for i, t in want.items()}
 
 
+def test_cuts_make_no_new_passage(spark):
+    first, second = [f"a{i}" for i in range(12)], [f"b{i}" for i in range(12)]
+    items = spark.createDataFrame([("1", " ".join(first)), ("2", " ".join(second))], "id string, t string")
+    df = spark.createDataFrame([(" ".join(["own", *first[:6], *second, *first[6:], "end"]),)], "text string")
+    cut = remove_overlaps(overlaps(df, items, "id", "t"), 0, 0.0)
+    assert overlaps(cut, items, "id", "t").first().overlap.n_hit == 0
+
+
 def test_language_model_counts_and_normalises(spark, monkeypatch):
     rows = texts()
     df = frame(spark, rows)
