@@ -21,6 +21,8 @@ from quay.session import read_table
 
 RUN = 5
 BUCKETS = 1 << 20
+#: Bytes of text at hand at once; its character runs take some forty times as much.
+GROUP = 2 << 20
 _LOWER_BYTES = _LOWER.astype(np.uint8)
 _STOPS = np.zeros(256, bool)
 _STOPS[[*b".!?\n"]] = True
@@ -55,7 +57,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = np.zeros((2, BUCKETS), np.int64)
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
-        for row, last, data, offsets in text_groups(batch.column(0)):
+        for row, last, data, offsets in text_groups(batch.column(0), GROUP):
             bucket = Sentences(data, offsets).bucket
             for label, a, b in zip(toxic[row:last], offsets[:-1], offsets[1:], strict=True):
                 counts[int(label), np.unique(bucket[a : max(a, b - RUN + 1)])] += 1
@@ -88,7 +90,7 @@ def fit(df: DataFrame, label_col: str, text_col: str = "text", features: int = 2
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, last, data, offsets in text_groups(batch.column(0)):
+            for row, last, data, offsets in text_groups(batch.column(0), GROUP):
                 s = Sentences(data, offsets)
                 sentence, feature = s.features(number)
                 bounds = np.searchsorted(sentence, s.first)
@@ -152,7 +154,7 @@ def toxicity(text: Column, weights: np.ndarray) -> Column:
         number = np.full(BUCKETS, -1, np.int32)
         number[used] = np.arange(len(used))
         parts = []
-        for _, _, data, offsets in text_groups(texts):
+        for _, _, data, offsets in text_groups(texts, GROUP):
             s = Sentences(data, offsets)
             sentence, feature = s.features(number)
             z = bias + np.bincount(sentence, value[feature], len(s.starts))
