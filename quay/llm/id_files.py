@@ -25,7 +25,7 @@ from quay.llm.scratch import Scratch
 from quay.llm.token_ids import encoder, tokenizer_file, with_end
 from quay.session import read_table
 
-BLOCK = 4096
+BLOCK = 2048
 SEGMENT = 8_000_000
 CONTEXTS = 2048
 #: Weights are parts of 2**12, frequencies parts of 2**19; both fit into the least span.

@@ -108,9 +108,12 @@ def pack(df: DataFrame, path: str, size: int = 1024, end_id: int = 2, id_col: st
     remainder first.  A null or empty text is its end id alone; an empty table
     gives no rows.  ``path`` is a vocabulary file of the ``tokenizers`` library.
     """
-    cut = Scratch(df.sparkSession, "packing").keep(pieces(df, path, size, end_id, id_col, text_col), "pieces")
+    scratch = Scratch(df.sparkSession, "packing")
+    cut = scratch.keep(pieces(df, path, size, end_id, id_col, text_col), "pieces")
     tasks = cut.groupBy("part", "length").count()
-    tasks = tasks.select("part", "length", "count", (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    # Spark knows the size of a written table, and sends this one instead of all ids where it is small.
+    tasks = scratch.keep(tasks.select("part", "length", before.alias("before")), "ranks")
     counts = np.zeros(size + 1, np.int64)
     for length, n in cut.groupBy("length").count().collect():  # one row for each length up to size
         counts[length] = n
@@ -125,7 +128,7 @@ def pack(df: DataFrame, path: str, size: int = 1024, end_id: int = 2, id_col: st
         turn, within = np.divmod(rank - first, k)
         return pa.StructArray.from_arrays([pa.array(sequence + turn), pa.array(offset + within * length)], ["sequence_id", "offset"])
 
-    placed = cut.join(tasks.drop("count"), ["part", "length"]).withColumn("at", place("length", F.col("before") + F.col("nth")))
+    placed = cut.join(tasks, ["part", "length"]).withColumn("at", place("length", F.col("before") + F.col("nth")))
     return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids", "at.sequence_id", "at.offset")
 
 

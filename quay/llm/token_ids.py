@@ -8,12 +8,14 @@ ids in a table of bounded size and looks most of them up with array operations.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ import pyarrow as pa
 from quay.llm.words import WHITE_SPACE, Words, ranges, text_groups
 
 SLOTS = 1 << 21
+#: Seconds without work after which a worker drops its encoders.
+IDLE = 2
 #: Lead bytes of characters that may be white space beyond ASCII.
 _WIDE_SPACE = np.zeros(256, bool)
 _WIDE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -41,6 +45,9 @@ def _byte_letters() -> dict[int, int]:
 
 
 _LETTERS = _byte_letters()
+_SPACE = chr(_LETTERS[0x20])
+#: A word of Latin letters, with the space before and the stop or comma after it.
+_PLAIN = re.compile("( ?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,]?)")
 
 
 def _space_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,18 +95,17 @@ class Encoder:
 
     def _one_word(self, piece: str) -> list[int] | None:
         """Ids of a word of Latin letters and a stop or comma after it; no rule changes such a piece but for its case."""
-        stop = piece[-1] if piece[-1] in ".," else ""
-        word = piece[: len(piece) - len(stop)]
-        letters = word[1:] if self.keeps_space and word[:1] == " " else word
-        if not letters.isalpha() or max(letters) > "\u024f":
+        found = _PLAIN.fullmatch(piece)
+        if not found:
             return None
+        space, word, stop = found.groups()
         if not self.keeps_space:
             word = word.lower()
             if not word.isalpha():
                 return None
-        if not (word.isascii() and word.isalpha()):
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(_LETTERS)
-        ids = [t.id for t in self.model.tokenize(word)]
+        ids = [t.id for t in self.model.tokenize(_SPACE + word if space else word)]
         return ids + [t.id for t in self.model.tokenize(stop)] if stop else ids
 
     def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> None:
@@ -127,14 +133,17 @@ class Encoder:
     def _pieces(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         if not self.keeps_space:
             return Words(data, offsets, WHITE_SPACE, False)
-        starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], _space_starts(data, offsets)]))
+        starts = np.concatenate([offsets[:-1][np.diff(offsets) > 0], _space_starts(data, offsets)])
+        starts.sort(kind="stable")
+        starts = starts[np.diff(starts, prepend=-1) > 0]
         words = Words(data, np.append(starts, len(data)), np.zeros(256, bool), False)
         words.first = np.searchsorted(starts, offsets)
         return words
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of several whole rows at a time, and where each row's begin and end in them."""
-        for _, _, data, offsets in text_groups(column):
+        for _, _, data, offsets in text_groups(column, 2 << 20):
+            _stay()
             words = self._pieces(data, offsets)
             slot, known = self._find(words.code)
             if not known.all():
@@ -150,10 +159,31 @@ class Encoder:
             yield self.ids[ranges(self.place[slot], size)], ends[words.first]
 
 
-@lru_cache(maxsize=2)
+_held: dict[str, Encoder] = {}
+_rest: list[Timer] = []
+
+
+def _stay() -> None:
+    """Keep this worker's encoders for the next ``IDLE`` seconds; later steps need the memory."""
+    while _rest:
+        _rest.pop().cancel()
+    _rest.append(Timer(IDLE, _let_go))
+    _rest[-1].daemon = True
+    _rest[-1].start()
+
+
+def _let_go() -> None:
+    _held.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def encoder(path: str) -> Encoder:
     """One encoder for each file and worker."""
-    return Encoder(path)
+    _stay()
+    if path not in _held:
+        _held[path] = Encoder(path)
+    return _held[path]
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
