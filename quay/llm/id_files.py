@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quay.llm.scratch import Scratch
-from quay.llm.token_ids import encoder, tokenizer_file, with_end
+from quay.llm.token_ids import encoder, keep_encoder, tokenizer_file, with_end
 from quay.session import read_table
 
 BLOCK = 2048
@@ -201,7 +201,8 @@ def write_ids(df: DataFrame, path: str, vocabulary: str, end_id: int = 2, id_col
                 kinds = [pa.int64(), pa.int64(), pa.list_(own.type), pa.list_(pa.int64()), pa.binary()]
                 return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["part", "segment", "ids", "sizes", "data"])
 
-            for ids, bounds in encoder(vocabulary).encode(batch.column(1)):
+            used = encoder(vocabulary)
+            for ids, bounds in used.encode(batch.column(1)):
                 ids, bounds = with_end(ids, bounds, end_id)
                 held.append(ids)
                 sizes += np.diff(bounds).tolist()
@@ -210,7 +211,9 @@ def write_ids(df: DataFrame, path: str, vocabulary: str, end_id: int = 2, id_col
                     yield coded(row)
                     held, sizes, segment = [], [], segment + 1
             if held:
-                yield coded(row)
+                last = coded(row)
+                keep_encoder(vocabulary, used)
+                yield last
                 segment += 1
 
     kind = dict(df.dtypes)[id_col]

@@ -186,6 +186,12 @@ def encoder(path: str) -> Encoder:
     return _held[path]
 
 
+def keep_encoder(path: str, used: Encoder) -> None:
+    """Keep an encoder for the next task, after other work that took longer than ``IDLE``."""
+    _stay()
+    _held[path] = used
+
+
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to every row."""
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
