@@ -4,9 +4,10 @@ Counts of words and word pairs are quantised on a logarithmic scale, and an
 n-gram of level q is in the filter q times, once with each number up to q.
 Probing 1, 2, 3 and so on until one is missing gives the level back, never too low.
 
-Every n-gram belongs to one slice by its hash.  Slices are counted and filled in
-Spark tasks and go to the workers in segments of bounded size; a corpus whose
-filter is larger takes more than one pass over the texts, with the same scores.
+Every n-gram belongs to one slice by its hash.  The filter grows with the corpus,
+so no worker and no driver holds it whole: texts send each n-gram that they have
+to its slice once, and get the level back.  That reads the texts a fixed number of
+times, whatever the size of the filter.
 """
 
 from __future__ import annotations
@@ -18,16 +19,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quay.llm.scratch import Scratch
-from quay.llm.words import Words, mix, runs, word_groups
+from quay.llm.slices import cut, group_numbers, slice_bits
+from quay.llm.words import Words, mix, runs, text_groups, word_groups
 from quay.session import read_table
 
 LEVEL_BASE = 1.3
 PAIR_WEIGHT = 0.1
 FILTER_BITS = 16
-#: Text bytes counted in one slice, and bytes that a worker receives at once.
-SLICE_BYTES, SEGMENT_BYTES = 32 << 20, 128 << 20
+#: Text bytes that are looked up together.
+GROUP_BYTES = 8 << 20
 END = np.uint64(0x5DEECE66D)
 
 
@@ -109,41 +112,69 @@ def _build(parts: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-class Segment:
-    """Exact word counts and filter parts of some slices."""
-
-    def __init__(self, bits: int, rows: list):
-        rows = sorted(rows, key=lambda r: r["slice"])
-        self.bits = np.uint64(64 - bits)
-        self.word = np.concatenate([np.frombuffer(r["word"], np.uint64) for r in rows])
-        self.n = np.concatenate([np.frombuffer(r["n"], np.int64) for r in rows])
-        parts = [np.frombuffer(r["filter"], np.uint64) for r in rows]
-        self.table = np.concatenate(parts)
-        self.size, self.start = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int64)
-        own = [r["slice"] for r in rows]
-        self.size[own] = [len(p) for p in parts]
-        self.start[own] = np.cumsum([0, *map(len, parts[:-1])])
-
-    def counts(self, word: np.ndarray) -> np.ndarray:
-        """Exact counts; 0 for words of other segments too."""
-        if not len(self.word):
-            return np.zeros(len(word), np.int64)
-        at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
-        return np.where(self.word[at] == word, self.n[at], 0)
-
-    def levels(self, gram: np.ndarray) -> np.ndarray:
-        """Levels by membership probes."""
-        part = (gram >> self.bits).astype(np.int64)
-        out = np.zeros(len(gram), np.uint8)
-        alive = np.flatnonzero(self.size[part])
-        number = 1
-        while len(alive) and number < 256:
-            place, mask = _bits(gram[alive], number)
-            at = self.start[part[alive]] + (place % self.size[part[alive]]).astype(np.int64)
-            alive = alive[self.table[at] & mask == mask]
-            out[alive] = number
-            number += 1
-        return out
+def _levels(table: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Levels of n-grams by membership probes in the filter of their slice."""
+    out = np.zeros(len(gram), np.uint8)
+    alive = np.arange(len(gram) if len(table) else 0)
+    number = 1
+    while len(alive) and number < 256:
+        place, mask = _bits(gram[alive], number)
+        alive = alive[table[(place % np.uint64(len(table))).astype(np.int64)] & mask == mask]
+        out[alive] = number
+        number += 1
+    return out
+
+
+def _counts(known: np.ndarray, n: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Exact counts of words; 0 for words that are not among the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(word), np.int64)
+    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+    return np.where(known[at] == word, n[at], 0)
+
+
+def _pack(column: int):
+    """Groups of whole rows, each in one binary value, so that they come back together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = group_numbers()
+        for batch in batches:
+            for begin, end, _, _ in text_groups(batch.column(column), GROUP_BYTES):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema) as stream:
+                    stream.write_batch(batch.slice(begin, end - begin))
+                yield pa.RecordBatch.from_arrays([pa.array([next(number)]), pa.array([out.getvalue().to_pybytes()])], names=["gid", "rows"])
+
+    return run
+
+
+def _group_tokens(rows: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of all rows of one group."""
+    return _tokens(next(word_groups(rows.column(column), fold_case=True, limit=1 << 62)))
+
+
+def _ask(bits: int, column: int):
+    """Send every word and word pair of a group to its slice, once each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gid, rows in zip(*batch.columns, strict=True):
+                code, pair, _ = _group_tokens(pa.ipc.open_stream(rows.as_buffer()).read_next_batch(), column)
+                for order, gram in ((1, np.unique(code)), (2, np.unique(pair))):
+                    parts = [(i, gid.as_py(), order, gram[a:b].tobytes()) for i, a, b in cut(gram, bits)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts, strict=True)], names=["slice", "gid", "order", "gram"])
+
+    return run
+
+
+def _answer(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+    """Levels of all n-grams sent to one slice, and exact counts of the words among them."""
+    word, n, table = (np.frombuffer(part[c].iloc[0] if len(part) else b"", t) for c, t in (("word", np.uint64), ("n", np.int64), ("filter", np.uint64)))
+    rows = []
+    for gid, number, order, gram in asked[["gid", "slice", "order", "gram"]].itertuples(index=False):
+        gram = np.frombuffer(gram, np.uint64)
+        rows.append((gid, order, number, _levels(table, gram).tobytes(), _counts(word, n, gram).tobytes() if order == 1 else b""))
+    return pd.DataFrame(rows, columns=["gid", "order", "slice", "level", "n"])
 
 
 class Model:
@@ -151,12 +182,8 @@ class Model:
 
     def __init__(self, slices: DataFrame, bits: int):
         self.slices, self.bits = slices, bits
-        size = F.octet_length("word") + F.octet_length("n") + F.octet_length("filter")
-        rows = slices.select("slice", size.alias("size"), "tokens", "distinct", "once", "mass").toPandas().sort_values("slice")
-        self.tokens, self.distinct, self.once = (int(rows[c].sum()) for c in ("tokens", "distinct", "once"))
-        self.mass = float(rows["mass"].sum())
-        number = (rows["size"].cumsum() - 1) // SEGMENT_BYTES
-        self.segments = [g["slice"].tolist() for _, g in rows.groupby(number)] or [[]]
+        row = slices.agg(*[F.sum(c).alias(c) for c in ("tokens", "distinct", "once", "mass")]).first()
+        self.tokens, self.distinct, self.once, self.mass = row.tokens or 0, row.distinct or 0, row.once or 0, row.mass or 0.0
 
     def score(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lm``: ``n_tokens``, ``n_known``, ``log_counts`` (sum of log10(count + 1)) and ``score``.
@@ -166,76 +193,49 @@ class Model:
         ``lm`` column of the input is replaced.
         """
         scratch = Scratch(df.sparkSession, "language-model")
-        df = df.withColumn("lm", F.lit(None).cast(LEVELS))
-        for i, own in enumerate(self.segments):
-            rows = self.slices.where(F.col("slice").isin(own)).collect()
-            shared = df.sparkSession.sparkContext.broadcast(Segment(self.bits, rows) if rows else None)
-            df = df.withColumn("lm", _look_up(shared)(F.col(text_col), F.col("lm")))
-            if i + 1 < len(self.segments):
-                df = scratch.keep(df, f"segment-{i}")
-                scratch.drop(f"segment-{i - 1}")
-        return df.withColumn(
-            "lm", F.struct("lm.n_tokens", "lm.n_known", "lm.log_counts", self._smooth()(F.col("lm.levels")).alias("score"))
-        )
-
-    def _smooth(self):
-        unseen = (self.once + 1) / (self.tokens + 2)
-        mass = self.mass or 1.0
-
-        @F.arrow_udf("double")
-        def log_probability(levels: pa.Array) -> pa.Array:
-            out = np.zeros(len(levels))
-            for i, data in enumerate(levels):
-                word, pair = np.frombuffer(data.as_py(), np.uint8).reshape(2, -1).astype(np.int64)
-                alone = np.where(word > 0, (1 - unseen) * level_count(word) / mass, unseen)
-                # The token before; a document begins after an end.
-                before = np.concatenate([word[-1:], word[:-1]])
-                after = level_count(pair) / np.maximum(LEVEL_BASE**before, 1.0)
-                out[i] = np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(after, 1.0)).sum()
-            return pa.array(out)
-
-        return log_probability
-
-
-LEVELS = "struct<n_tokens: long, n_known: long, log_counts: double, levels: binary>"
-
-
-def _look_up(shared):
-    @F.arrow_udf(LEVELS)
-    def look_up(texts: pa.Array, found: pa.Array) -> pa.Array:
-        segment, tokens, known, logs, levels = shared.value, [], [], [], []
-        for words in word_groups(texts, fold_case=True):
-            code, pair, first = _tokens(words)
-            if segment is None:
-                n = np.zeros(len(code), np.int64)
-                both = [np.zeros(len(code), np.uint8)] * 2
-            else:
-                word, at = np.unique(code, return_inverse=True)
-                n = segment.counts(word)[at]
-                both = [segment.levels(word)[at], segment.levels(pair)]
-            add = lambda x: np.add.reduceat(x, first[:-1])
-            tokens.append(np.diff(first))
-            known.append(add((n > 0).astype(np.int64)))
-            logs.append(add(np.log10(n + 1.0)))
-            levels += [both[0][a:b].tobytes() + both[1][a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        tokens, known, logs = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (tokens, known, logs))
-        for i, old in enumerate(found if found.null_count < len(found) else ()):
-            old = old.as_py()
-            known[i] += old["n_known"]
-            logs[i] += old["log_counts"]
-            levels[i] = np.maximum(np.frombuffer(levels[i], np.uint8), np.frombuffer(old["levels"], np.uint8)).tobytes()
-        return pa.StructArray.from_arrays(
-            [pa.array(tokens), pa.array(known), pa.array(logs.astype(float)), pa.array(levels, pa.binary())], ["n_tokens", "n_known", "log_counts", "levels"]
-        )
-
-    return look_up
+        df = df.drop("lm")
+        column = df.columns.index(text_col)
+        groups = scratch.keep(df.mapInArrow(_pack(column), "gid long, rows binary"), "groups")
+        asked = groups.mapInArrow(_ask(self.bits, column), "slice long, gid long, order long, gram binary")
+        filters = self.slices.select("slice", "word", "n", "filter")
+        found = asked.groupBy("slice").cogroup(filters.groupBy("slice")).applyInPandas(_answer, "gid long, order long, slice long, level binary, n binary")
+        found = scratch.keep(found, "found")  # ends the shuffle of all n-grams before the next
+        found = found.groupBy("gid").agg(F.array_sort(F.collect_list(F.struct("order", "slice", "level", "n"))).alias("found"))
+        found = found.select("gid", *[F.col(f"found.{c}").alias(c) for c in ("level", "n")])
+        schema = T.StructType([*df.schema, T.StructField("lm", T.StructType.fromDDL(SCORES))])
+        return groups.join(found, "gid").mapInArrow(self._smooth(column), schema)
+
+    def _smooth(self, column: int):
+        """Unpack groups of rows and score them by the levels of their n-grams."""
+        unseen, mass = (self.once + 1) / (self.tokens + 2), self.mass or 1.0
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for packed, level, n in zip(*batch.columns[1:], strict=True):
+                    rows = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+                    code, pair, first = _group_tokens(rows, column)
+                    level, n = (np.frombuffer(b"".join(x.as_py()), t) for x, t in ((level, np.uint8), (n, np.int64)))
+                    (words, at), (_, pair_at) = (np.unique(x, return_inverse=True) for x in (code, pair))
+                    n, word, both = n[at], level[at].astype(np.int64), level[len(words) :][pair_at].astype(np.int64)
+                    alone = np.where(word > 0, (1 - unseen) * level_count(word) / mass, unseen)
+                    # The token before; every document begins after an end, which is also the last token.
+                    before = np.concatenate([word[-1:], word[:-1]])
+                    after = np.minimum(level_count(both) / np.maximum(LEVEL_BASE**before, 1.0), 1.0)
+                    add = lambda x, first=first: np.add.reduceat(x, first[:-1])
+                    scores = [np.diff(first), add((n > 0).astype(np.int64)), add(np.log10(n + 1.0)), add(np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * after))]
+                    lm = pa.StructArray.from_arrays([pa.array(x) for x in scores], ["n_tokens", "n_known", "log_counts", "score"])
+                    yield pa.RecordBatch.from_arrays([*rows.columns, lm], names=[*rows.schema.names, "lm"])
+
+        return run
+
+
+SCORES = "n_tokens long, n_known long, log_counts double, score double"
 
 
 def train(df: DataFrame, text_col: str = "text") -> Model:
     """Count all words and word pairs of ``df`` and build the filter."""
     texts = df.select(text_col)
-    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    bits = max(3, int(size // SLICE_BYTES).bit_length())
+    bits = slice_bits(texts, text_col)
     parts = texts.mapInArrow(_count(bits), "slice long, order long, gram binary, n binary")
     schema = "slice long, word binary, n binary, filter binary, tokens long, distinct long, once long, mass double"
     slices = parts.groupBy("slice").applyInPandas(_build, schema)

@@ -85,11 +85,17 @@ def test_language_model_counts_and_normalises(spark, monkeypatch):
     alone = {r.text: r.lm.score for r in model.score(nexts).collect()}
     short = model.score(spark.createDataFrame([(word,)], "text string")).first().lm.score
     assert 0 < sum(10 ** (s - short) for s in alone.values()) < 10
-    monkeypatch.setattr("quay.llm.language_model.SEGMENT_BYTES", 1000)
-    again = type(model)(model.slices, model.bits)
-    assert len(again.segments) > 1
+    # Small groups of rows give the same scores.
+    monkeypatch.setattr("quay.llm.language_model.GROUP_BYTES", 1000)
     key = lambda rows: sorted((str(r[0]), r.n_tokens, r.n_known, round(r.score, 9)) for r in rows)
-    assert key(again.score(df).select("text", "lm.*").collect()) == key(scored)
+    assert key(model.score(df).select("text", "lm.*").collect()) == key(scored)
+
+
+def test_language_model_takes_empty_tables(spark):
+    df = spark.createDataFrame([(1, "alpha bravo"), (2, None)], "id int, text string")
+    model = train(df.limit(0))
+    assert [(r.id, r.lm.n_tokens, r.lm.n_known) for r in model.score(df).orderBy("id").collect()] == [(1, 3, 0), (2, 1, 0)]
+    assert train(df).score(df.limit(0)).count() == 0
 
 
 def test_word_pairs_seen_once_count(spark):
