@@ -277,6 +277,26 @@ def merge_on_read_tombstones(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.merge_on_read(base, changes, ["txn_id"], order, delete_flag="is_delete").select(*SALES_COLUMNS)
 
 
+def change_feed(spark: SparkSession, base_dir: str, from_version: int = 0, to_version: int | None = None) -> DataFrame:
+    """Keys that were inserted, updated or deleted between two versions of the sales table.
+
+    A version holds all uploads and deletes up to its batch number; without
+    ``to_version`` it is the latest.  Both versions come from one pass over the change
+    log: of each key, the greatest record counts, once up to either version.
+    """
+    rows = _txn(spark, base_dir).withColumn("is_delete", F.lit(False))
+    log = rows.unionByName(_deletes(spark, base_dir).withColumn("is_delete", F.lit(True)), allowMissingColumns=True)
+    record = F.struct("batch_no", "is_delete", "total_sales", "txn_date", "customer_id", "product_id", "quantity")
+    until = lambda version: F.lit(True) if version is None else F.col("batch_no") <= version
+    last = log.where("txn_id is not null").groupBy("txn_id").agg(
+        F.max(F.when(until(from_version), record)).alias("old"), F.max(F.when(until(to_version), record)).alias("new")
+    )
+    stored = lambda c: F.when(~F.col(f"{c}.is_delete"), F.col(c).dropFields("batch_no", "is_delete"))
+    both = last.select("txn_id", stored("old").alias("old"), stored("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.select("txn_id", change.alias("change"), F.col("old.total_sales").alias("old_total"), F.col("new.total_sales").alias("new_total"))
+
+
 def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV deliveries below ``folder`` as one text table; ``batch_no`` comes from their folders.
 
@@ -337,33 +357,29 @@ def schema_evolve_append(spark: SparkSession, table: DataFrame, incoming: DataFr
 # ---------------------------------------------------------------- typing and reports
 
 
-def validate_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type every sales row, route rows that parse to a clean table and the rest to quarantine.
+def validate_types(
+    spark: SparkSession, base_dir: str, clean_table: str = "lake.sales_clean", quarantine_table: str = "lake.sales_quarantine"
+) -> DataFrame:
+    """Type every sales row: rows that parse go to the clean table, the others to quarantine.
 
     ``reason`` names the first failing item among the key, date, quantity and
-    total.  Returns both tables' rows together.
+    total.  Quarantined rows keep their text as well, so that they can be mended and
+    loaded again.  Returns both tables' rows together.
     """
     root = work_dir(spark, "sales_validate_types")
-    txn = _txn(spark, base_dir)
-    typed = txn.select(
-        "txn_id",
-        "batch_no",
-        parse_date_dual("txn_date").alias("sale_date"),
-        parse_int_text("quantity").alias("qty"),
-        parse_cents("total_sales").alias("total_cents"),
-    )
+    typed = {"sale_date": parse_date_dual("txn_date"), "qty": parse_int_text("quantity"), "total_cents": parse_cents("total_sales")}
     reason = (
         F.when(F.col("txn_id").isNull(), F.lit("txn_id"))
         .when(F.col("sale_date").isNull(), F.lit("txn_date"))
         .when(F.col("qty").isNull(), F.lit("quantity"))
         .when(F.col("total_cents").isNull(), F.lit("total_sales"))
     )
-    checked = typed.withColumn("reason", reason)
-    checked.write.mode("errorifexists").partitionBy("reason").parquet(f"{root}/routed")
-    routed = spark.read.parquet(f"{root}/routed")
-    clean = routed.where(F.col("reason").isNull())
-    quarantine = routed.where(F.col("reason").isNotNull())
-    return clean.unionByName(quarantine).select("txn_id", "batch_no", "sale_date", "qty", "total_cents", "reason")
+    checked = _txn(spark, base_dir).withColumns(typed).withColumn("reason", reason)
+    columns = ["txn_id", "batch_no", *typed]
+    clean = tables.overwrite_table(spark, checked.where("reason is null").select(columns), f"{root}/clean", name=clean_table)
+    rest = tables.overwrite_table(spark, checked.where("reason is not null"), f"{root}/quarantine", name=quarantine_table)
+    rows = spark.read.parquet(clean).withColumn("reason", F.lit(None).cast("string"))
+    return rows.unionByName(spark.read.parquet(rest).select(*columns, "reason"))
 
 
 def _current_table(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
@@ -535,12 +551,23 @@ SELECT txn_id, txn_date, customer_id, product_id, CAST(NULL AS VARCHAR), total_s
 FROM txn_rows WHERE batch_no = 1
 """
 
-MERGE_ON_READ_TOMBSTONES_SQL = f"""
+_VERSION = f"""
 SELECT {_COLS} FROM (
   SELECT {_COLS}, batch_no, false AS gone FROM txn_rows
   UNION ALL SELECT txn_id, NULL, NULL, NULL, NULL, NULL, batch_no, true FROM txn_deletes)
-WHERE txn_id IS NOT NULL
+WHERE txn_id IS NOT NULL AND batch_no <= {{version}}
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY batch_no DESC, gone DESC, total_sales DESC NULLS LAST,
   txn_date DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST) = 1 AND NOT gone"""
 
+MERGE_ON_READ_TOMBSTONES_SQL = _VERSION.format(version=2**31 - 1)
+
+CHANGE_FEED_SQL = f"""
+SELECT txn_id, CASE WHEN o.old IS NULL THEN 'insert' WHEN n.new IS NULL THEN 'delete' ELSE 'update' END AS change,
+  o.total_sales AS old_total, n.total_sales AS new_total
+FROM (SELECT *, 1 AS old FROM ({_VERSION.format(version=0)})) o
+FULL JOIN (SELECT *, 1 AS new FROM ({_VERSION.format(version=2**31 - 1)})) n USING (txn_id)
+WHERE o.old IS NULL OR n.new IS NULL
+  OR (o.txn_date, o.customer_id, o.product_id, o.quantity, o.total_sales) IS DISTINCT FROM
+     (n.txn_date, n.customer_id, n.product_id, n.quantity, n.total_sales)"""
+
 CSV_HEADERS_LOAD_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in SALES_COLUMNS) + ", batch_no FROM txn_rows"

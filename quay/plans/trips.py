@@ -6,7 +6,7 @@ schema, with ``source_file`` naming the file (``yellow_tripdata_2019-07.csv``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quay.operators.keyed import upsert_rows
@@ -35,6 +35,8 @@ TRIP_COLUMNS = [
     "total_amount",
     "congestion_surcharge",
 ]
+#: Microseconds.
+DAY = 24 * 3600 * 1_000_000
 LOAD_FILE_PREFIXES = ["yellow_tripdata_2018", "yellow_tripdata_2019", "yellow_tripdata_2020"]
 
 
@@ -87,6 +89,37 @@ def zone_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: the most trips under way at once, when that was first so, and the day's mean.
+
+    A trip is under way from its pick-up until just before its drop-off, and counts
+    in every day that it touches.  Starts and ends are summed per moment and then
+    run up hour by hour, so a day's moments never meet in one task.
+    """
+    t = trips(spark, base_dir).select(F.unix_micros("tpep_pickup_datetime").alias("a"), F.unix_micros("tpep_dropoff_datetime").alias("b"))
+    day = F.explode(F.expr(f"sequence(a div {DAY} - int(a < 0), (b - 1) div {DAY} - int(b < 1))"))
+    parts = t.where("b > a").select("a", "b", day.alias("day"))
+    parts = parts.select("day", F.greatest("a", F.col("day") * DAY).alias("a"), F.least("b", (F.col("day") + 1) * DAY).alias("b"))
+    ends = F.expr("inline(array(struct(a AS at, 1 AS step, b - a AS time), struct(b AS at, -1 AS step, 0L AS time)))")
+    steps = parts.select("day", ends).groupBy("day", "at").agg(F.sum("step").alias("step"), F.sum("time").alias("time"))
+    steps = steps.withColumn("hour", F.expr(f"(at - day * {DAY}) div {DAY // 24}"))
+
+    hours = steps.groupBy("day", "hour").agg(F.sum("step").alias("step"))
+    earlier = Window.partitionBy("day").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("day", "hour", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("day", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    load = steps.withColumn("load", F.sum("step").over(so_far)).join(hours, ["day", "hour"])
+    # The day's last moment is the midnight after it, when its load is 0.
+    top = F.max(F.struct((F.col("load") + F.col("before")).alias("load"), (-F.col("at")).alias("at")))
+    found = load.groupBy("day").agg(top.alias("top"), F.sum("time").alias("time"))
+    return found.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.col("top.load").alias("peak"),
+        F.timestamp_micros(-F.col("top.at")).alias("peak_start"),
+        (F.col("time") / DAY).alias("mean_load"),
+    )
+
+
 def fare_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of fares per monthly file (Greenwald-Khanna sketch).
 
@@ -198,3 +231,11 @@ def upsert_by_pickup(spark: SparkSession, stored: DataFrame, later_csv: str, tab
     merged = upsert_rows(stored, later, ["pk_col"], ["tpep_pickup_datetime"])
     name = table or f"lake.{unique_name('trips')}"
     return spark.read.parquet(tables.overwrite_table(spark, merged, f"{root}/table", name=name))
+
+PEAK_LOAD_SQL = """
+WITH t AS (SELECT tpep_pickup_datetime::TIMESTAMP AS a, tpep_dropoff_datetime::TIMESTAMP AS b FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+p AS (SELECT d::DATE AS day, greatest(a, d) AS a, least(b, d + INTERVAL 1 DAY) AS b
+  FROM (SELECT a, b, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d FROM t)),
+loads AS (SELECT m.day, m.a, count(*) AS load FROM (SELECT DISTINCT day, a FROM p) m JOIN p ON p.day = m.day AND p.a <= m.a AND p.b > m.a GROUP BY 1, 2),
+means AS (SELECT day, sum(epoch_us(b) - epoch_us(a)) / 86400000000 AS mean_load FROM p GROUP BY 1)
+SELECT day, max(load) AS peak, arg_min(a, (-load, a)) AS peak_start, any_value(mean_load) AS mean_load FROM loads JOIN means USING (day) GROUP BY day"""

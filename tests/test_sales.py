@@ -22,6 +22,7 @@ CASES = [
     (sales.precombine_text, sales.PRECOMBINE_TEXT_SQL),
     (sales.precombine_numeric, sales.PRECOMBINE_NUMERIC_SQL),
     (sales.validate_types, sales.VALIDATE_TYPES_SQL),
+    (sales.change_feed, sales.CHANGE_FEED_SQL),
     (sales.replay_batches, sales.REPLAY_BATCHES_SQL),
     (sales.customer_totals, sales.CUSTOMER_TOTALS_SQL),
     (sales.daily_totals, sales.DAILY_TOTALS_SQL),
@@ -74,3 +75,23 @@ def test_schema_evolve_append(spark):
     out = sales.schema_evolve_append(spark, table, incoming)
     assert out.columns == [*sales.SALES_COLUMNS, "channel"]
     assert_same_rows(out, sales.SCHEMA_EVOLVE_APPEND_SQL, base)
+
+
+def test_change_feed_between_versions(spark, tmp_path):
+    row = lambda key, total, batch, quantity="1": (key, "2020-01-01", "c", "p", quantity, total, batch)
+    rows = [row("same", "1", 0), row("same", "1", 1), row("new", "2", 1), row("gone", "3", 0), row("changed", "4", 0), row("changed", "4", 2, "9"), row(None, "5", 1)]
+    columns = ", ".join(f"{c} string" for c in sales.SALES_COLUMNS)
+    spark.createDataFrame(rows, f"{columns}, batch_no int").write.parquet(str(tmp_path / "txn_rows.parquet"))
+    spark.createDataFrame([("gone", 2), ("never", 1)], "txn_id string, batch_no int").write.parquet(str(tmp_path / "txn_deletes.parquet"))
+    feed = lambda *versions: sorted(tuple(r) for r in sales.change_feed(spark, str(tmp_path), *versions).collect())
+    assert feed() == [("changed", "update", "4", "4"), ("gone", "delete", "3", None), ("new", "insert", None, "2")]
+    assert feed(0, 1) == [("new", "insert", None, "2")]
+    assert feed(2, 0) == [("changed", "update", "4", "4"), ("gone", "insert", None, "3"), ("new", "delete", "2", None)]
+
+
+def test_rows_that_fail_are_quarantined_with_their_text(spark):
+    base = data_dir("odd")
+    n = sales.validate_types(spark, base).count()
+    clean, rest = spark.table("lake.sales_clean"), spark.table("lake.sales_quarantine")
+    assert clean.count() + rest.count() == n and "reason" not in clean.columns
+    assert rest.where("reason is null").count() == 0 and set(sales.SALES_COLUMNS) <= set(rest.columns)

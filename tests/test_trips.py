@@ -11,8 +11,8 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize(
     "job,sql",
-    [(trips.zone_daily_totals, trips.ZONE_DAILY_TOTALS_SQL), (trips.quality_report, trips.QUALITY_REPORT_SQL)],
-    ids=["zone_daily_totals", "quality_report"],
+    [(trips.zone_daily_totals, trips.ZONE_DAILY_TOTALS_SQL), (trips.quality_report, trips.QUALITY_REPORT_SQL), (trips.peak_load, trips.PEAK_LOAD_SQL)],
+    ids=["zone_daily_totals", "quality_report", "peak_load"],
 )
 def test_trip_reports_match_sql(spark, job, sql, scale):
     base = data_dir(scale)
@@ -59,3 +59,22 @@ def test_merged_read_widens_and_fills(spark, tmp_path):
     out = scan_parquet_merged(spark, [str(tmp_path / "a"), str(tmp_path / "b")])
     assert dict(out.dtypes)["passenger_count"] == "bigint"
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2.0, None), (3, 4.0, 0.5)]
+
+
+def test_peak_load_over_midnight(spark, tmp_path):
+    times = [
+        ("2020-01-01 23:00:00", "2020-01-02 01:00:00"),
+        ("2020-01-01 23:00:00", "2020-01-02 00:00:00"),  # not under way on the second day
+        ("2020-01-02 01:00:00", "2020-01-02 02:00:00"),  # starts as the first one ends
+        ("2020-01-02 05:00:00", "2020-01-02 05:00:00"),
+        ("1969-12-31 12:00:00", "1970-01-02 00:00:00"),
+    ]
+    rows = spark.createDataFrame(times, "a string, b string").selectExpr("timestamp(a) tpep_pickup_datetime", "timestamp(b) tpep_dropoff_datetime")
+    rows.write.parquet(str(tmp_path / "trip_records.parquet"))
+    got = [(str(r.day), r.peak, r.at, r.mean_load) for r in trips.peak_load(spark, str(tmp_path)).withColumn("at", F.col("peak_start").cast("string")).orderBy("day").collect()]
+    assert got == [
+        ("1969-12-31", 1, "1969-12-31 12:00:00", 0.5),
+        ("1970-01-01", 1, "1970-01-01 00:00:00", 1.0),
+        ("2020-01-01", 2, "2020-01-01 23:00:00", 2 / 24),
+        ("2020-01-02", 1, "2020-01-02 00:00:00", 2 / 24),
+    ]
