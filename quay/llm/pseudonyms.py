@@ -9,12 +9,16 @@ holds the key can undo it.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quay.session import read_table
 
 ROUNDS = 8
+KEY_SETTING = "spark.quay.pseudonyms.key"
 
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"(?<![\w+])\+?1?[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)"
@@ -75,11 +79,25 @@ def _mail(value: Column, key: str) -> Column:
     return F.concat(_characters(name, *_classes(name), key, "mail"), F.lit("@"), F.substring_index(value, "@", -1))
 
 
+def _digits_only(value: Column, new: Callable[[Column], Column]) -> Column:
+    """``new`` of the digits of ``value``, put back between its other characters.
+
+    So the same number gets the same pseudonym however it is spaced.
+    """
+    place = lambda i: F.char_length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), r"\D", ""))
+
+    def put_back(digits: Column) -> Column:
+        one = lambda c, i: F.when(c.rlike(r"\d"), F.substr(digits, place(i), F.lit(1))).otherwise(c)
+        return F.array_join(F.transform(F.split(value, ""), one), "")
+
+    return F.transform(F.transform(F.array(F.regexp_replace(value, r"\D", "")), new), put_back)[0]
+
+
 def _phone(value: Column, key: str) -> Column:
     """All digits after the country code permute; area codes that nobody was given occur in texts too."""
     head = F.regexp_extract(value, r"^(\+?1?[ .-]?\(?)\d{3}\)?[ .-]", 1)
     rest = F.substr(value, F.char_length(head) + 1)
-    return F.concat(head, _characters(rest, *_classes(rest), key, "phone"))
+    return F.concat(head, _digits_only(rest, lambda digits: _characters(digits, *_classes(digits), key, "phone")))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -119,7 +137,7 @@ def _card(value: Column, key: str) -> Column:
     first = F.transform(first, lambda x, i: F.when(still(i), F.ascii(F.substr(body, i + 1, F.lit(1)))).otherwise(x))
     radix = F.transform(radix, lambda x, i: F.when(still(i), F.lit(1)).otherwise(x))
     moved = _characters(body, first, radix, key, "card")
-    check = (10 - _luhn(F.regexp_replace(moved, r"\D", "")) % 10) % 10
+    check = (10 - _luhn(moved) % 10) % 10
     return F.concat(F.substr(moved, F.lit(1), last), check.cast("string"))
 
 
@@ -151,7 +169,7 @@ def _cards(value: Column, key: str) -> Column:
         def piece(card: Column, i: Column) -> Column:
             own = text(card["at"], card["at"] + card["n"])
             gap = F.regexp_extract(own, "^[ -]?", 0)
-            return F.concat(text(begin(i), card["at"]), gap, _card(F.substr(own, F.char_length(gap) + 1), key))
+            return F.concat(text(begin(i), card["at"]), gap, _digits_only(F.substr(own, F.char_length(gap) + 1), lambda digits: _card(digits, key)))
 
         return F.concat(F.array_join(F.transform(cards, piece), ""), text(begin(F.size(cards)), F.size(numbers)))
 
@@ -183,8 +201,14 @@ def pseudonymise(text: Column, key: str) -> Column:
     return F.when(text.rlike(ANY), F.array_join(F.zip_with(between, new, lambda gap, v: F.concat(gap, v)), "")).otherwise(text)
 
 
-def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with pseudonyms for their personal values, and whether a text changed."""
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for their personal values, and whether a text changed.
+
+    Without ``key``, that of the setting ``spark.quay.pseudonyms.key`` counts.  Where that is
+    unset too, every run makes a secret one of its own: pseudonyms link documents within the
+    run, but not with those of other runs.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = read_table(spark, base_dir, "documents")
     new = docs.select("doc_id", "text", pseudonymise(F.col("text"), key).alias("new"))
     return new.select("doc_id", F.col("new").alias("text"), (~F.col("new").eqNullSafe(F.col("text"))).alias("changed"))
