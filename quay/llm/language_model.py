@@ -30,7 +30,7 @@ LEVEL_BASE = 1.3
 PAIR_WEIGHT = 0.1
 FILTER_BITS = 16
 #: Text bytes that are looked up together.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 END = np.uint64(0x5DEECE66D)
 
 
@@ -141,7 +141,7 @@ def _pack(column: int):
         for batch in batches:
             for begin, end, _, _ in text_groups(batch.column(column), GROUP_BYTES):
                 out = pa.BufferOutputStream()
-                with pa.ipc.new_stream(out, batch.schema) as stream:
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                     stream.write_batch(batch.slice(begin, end - begin))
                 yield pa.RecordBatch.from_arrays([pa.array([next(number)]), pa.array([out.getvalue().to_pybytes()])], names=["gid", "rows"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_benchmark_text
 from quay.llm.decontamination import overlaps, remove_overlaps
 from quay.llm.language_model import base_score, train
-from quay.llm.pseudonyms import pseudonymise
+from quay.llm.pseudonyms import pseudonymise, pseudonymised_documents
 from quay.llm.toxicity import fit, toxicity
 from tests.llm.rows import frame, texts
 from tests.llm.test_dedup import lower, split
@@ -178,6 +178,24 @@ def test_cards_between_other_numbers_are_replaced(spark):
     assert got[8].startswith(f"{got[0]} ") and "1985-02-28" not in got[8]
 
 
+def test_numbers_keep_their_pseudonym_however_spaced(spark):
+    # Invented numbers.
+    cards = ["4539148803436467", "4539 1488 0343 6467", "4539-1488-0343-6467"]
+    phones = ["+1 (269) 555-3296", "269.555.3296", "1-269-555-3296", "269 555 3296"]
+    df = spark.createDataFrame(list(enumerate(cards + phones)), "i int, t string")
+    got = [r.p for r in df.select("i", pseudonymise(F.col("t"), "key").alias("p")).orderBy("i").collect()]
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert len(set(digits[:3])) == 1 and len({t[-10:] for t in digits[3:]}) == 1
+    assert [re.sub(r"\d", "9", t) for t in got[:3]] == [re.sub(r"\d", "9", t) for t in cards]
+
+
+def test_pseudonyms_are_secret_without_a_key(spark, tmp_path):
+    # An invented number.
+    spark.createDataFrame([(1, "269-555-3296"), (2, "269-555-3296")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    one, other = ([r.text for r in pseudonymised_documents(spark, str(tmp_path)).collect()] for _ in range(2))
+    assert one[0] == one[1] and other[0] == other[1] and one != other
+
+
 def test_pseudonyms_are_a_permutation(spark):
     dates = spark.sql("select explode(sequence(date'2020-01-01', date'2023-12-31')) d").select(F.col("d").cast("string").alias("t"))
     assert dates.select(pseudonymise(F.col("t"), "k").alias("p")).distinct().count() == dates.count()
