@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quay.functions.time import current_window_key, previous_window_key
+from quay.operators.asof import latest_known
 from quay.operators.udfs import udf_with_side_input
 from quay.session import accept_repeated_keys, read_table, use_utc, work_dir
 from quay.streaming import jobs, windows
@@ -144,6 +145,26 @@ def outlier_readings(spark: SparkSession, base_dir: str, most_devices: int = 1_0
     return readings.withColumn("j", judged).where("j.outside").select("seq", "id", "dt", "c2", "j.low", "j.high")
 
 
+def even_series(spark: SparkSession, base_dir: str, longest_gap_ms: int = 3_600_000) -> DataFrame:
+    """One value of c1 for each device and full minute between its first and last reading.
+
+    A reading on the minute counts as it is.  Other minutes lie on the straight line between
+    the readings around them, ``gap_ms`` apart; longer gaps than ``longest_gap_ms`` stay empty.
+    Of readings with one time, that of the greatest ``seq`` counts.
+    """
+    known = events(spark, base_dir).where("id IS NOT NULL AND dt IS NOT NULL AND c1 IS NOT NULL")
+    readings = known.groupBy("id", "dt").agg(F.max_by("c1", "seq").alias("c1"))
+    # Times are whole milliseconds: known one later, a reading is found from the next one, not from itself.
+    facts = readings.select("id", F.expr("dt + INTERVAL '0.001' SECOND AS dt"), F.unix_millis("dt").alias("at"), "c1")
+    pairs = latest_known(readings, facts, "id", "dt", ["at"]).select("id", "c1", F.unix_millis("dt").alias("at"), F.col("known.at").alias("at0"), F.col("known.c1").alias("c0"))
+    first, last = "at0 - pmod(at0, 60000) + 60000", "at - 1 - pmod(at - 1, 60000)"
+    between = F.expr(f"explode(CASE WHEN at - at0 <= {longest_gap_ms} AND {first} <= {last} THEN sequence({first}, {last}, 60000L) END)")
+    line = F.expr("c0 + (double(c1) - c0) * (m - at0) / (at - at0)")
+    lines = pairs.withColumn("m", between).select("id", F.timestamp_millis("m").alias("minute"), line.alias("value"), F.expr("at - at0 AS gap_ms"))
+    on_minute = readings.where(F.unix_millis("dt") % 60000 == 0)
+    return lines.unionByName(on_minute.select("id", F.col("dt").alias("minute"), F.col("c1").cast("double").alias("value"), F.lit(0).cast("long").alias("gap_ms")))
+
+
 # ---------------------------------------------------------------- watermarked sliding sums
 
 
@@ -403,6 +424,14 @@ q AS (SELECT id, max(c2) FILTER (WHERE place = (n + 3) // 4) AS q1, max(c2) FILT
 l AS (SELECT id, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high FROM q)
 SELECT seq, id, dt, c2, low, high FROM r JOIN l USING (id) WHERE c2 < low OR c2 > high"""
 
+EVEN_SERIES_SQL = "WITH " + _DECODED + """,
+r AS (SELECT id, dt, arg_max(c1, seq) AS c1 FROM ev WHERE id IS NOT NULL AND dt IS NOT NULL AND c1 IS NOT NULL GROUP BY id, dt),
+p AS (SELECT *, lag(dt) OVER w AS dt0, lag(c1) OVER w AS c0 FROM r WINDOW w AS (PARTITION BY id ORDER BY dt)),
+m AS (SELECT *, unnest(generate_series(date_trunc('minute', dt0) + INTERVAL 1 MINUTE, dt - INTERVAL 1 MILLISECOND, INTERVAL 1 MINUTE)) AS minute
+      FROM p WHERE dt - dt0 <= INTERVAL 1 HOUR)
+SELECT id, dt AS minute, c1::DOUBLE AS value, 0::BIGINT AS gap_ms FROM r WHERE dt = date_trunc('minute', dt)
+UNION ALL SELECT id, minute, c0 + (c1::DOUBLE - c0) * (epoch_ms(minute) - epoch_ms(dt0)) / (epoch_ms(dt) - epoch_ms(dt0)), epoch_ms(dt) - epoch_ms(dt0) FROM m"""
+
 PREVIOUS_WINDOW_SQL = "WITH " + _DECODED + """,
 x AS (SELECT ev.*, epoch_ms((epoch_ms(dt) // 10000 - k) * 10000) AS ws FROM ev, range(2) r(k) WHERE dt IS NOT NULL),
 s AS (SELECT id, ws AS start_ts, ws + INTERVAL 20 SECOND AS end_ts, sum(c1)::BIGINT AS sum_c1, sum(c2)::BIGINT AS sum_c2

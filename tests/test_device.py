@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 CASES = [
     (device.hourly_totals, device.HOURLY_TOTALS_SQL),
     (device.seq_slices, device.SEQ_SLICES_SQL),
+    (device.even_series, device.EVEN_SERIES_SQL),
     (device.previous_window, device.PREVIOUS_WINDOW_SQL),
     (device.sliding_sums_3s, device.SLIDING_SUMS_3S_SQL),
     (device.update_mode_totals, device.UPDATE_MODE_TOTALS_SQL),
@@ -134,3 +135,13 @@ def test_late_records_are_those_that_sums_leave_out(spark):
         before = [t for slot, t in latest.items() if slot < r.slot]
         assert r.late == bool(before and r.window.end <= max(before) - timedelta(seconds=3))
     assert 0 < sum(r.late for r in found) < len(found)
+
+
+def test_even_series_on_small_gaps_and_large_ones(spark, tmp_path):
+    # Made-up readings: time and c1.
+    readings = [("00:00:00.000", 0), ("00:01:30.000", 90), ("00:01:30.000", 30), ("00:02:30.000", 90), ("01:02:30.001", 5), ("01:03:00.000", 7)]
+    rows = [(i, json.dumps({"dt": f"2024-01-01T{t}", "id": "a", "c1": c, "c2": 0}).encode()) for i, (t, c) in enumerate(readings)]
+    df = spark.createDataFrame(rows, "seq long, data binary").withColumn("arrival_ts", F.lit("2024-01-01").cast("timestamp"))
+    df.write.parquet(str(tmp_path / "device_records.parquet"))
+    got = [(str(r.t), r.value, r.gap_ms) for r in device.even_series(spark, str(tmp_path)).withColumn("t", F.date_format("minute", "HH:mm:ss")).orderBy("minute").collect()]
+    assert got == [("00:00:00", 0.0, 0), ("00:01:00", 20.0, 90_000), ("00:02:00", 60.0, 60_000), ("01:03:00", 7.0, 0)]
