@@ -1,5 +1,6 @@
 from quay.plans import purchases
 from quay.sources.files import scan_csv_by_header, scan_parquet_merged
+from quay.streaming import jobs
 
 SCHEMA = '{"type": "record", "name": "p", "fields": [{"name": "name", "type": "string"}, {"name": "price", "type": "int"}, {"name": "note", "type": ["null", "string"]}]}'
 
@@ -32,3 +33,18 @@ def test_merged_parquet_keeps_columns_of_single_files(spark, tmp_path):
     spark.sql("SELECT 1 AS id").write.parquet(folder)
     spark.sql("SELECT 2L AS id, 'y' AS y").write.mode("append").parquet(folder)
     assert {tuple(r) for r in scan_parquet_merged(spark, [folder], ["id", "y"]).collect()} == {(1, None), (2, "y")}
+
+
+def test_many_arriving_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    landing, schema = tmp_path / "landing", tmp_path / "schema.avsc"
+    landing.mkdir()
+    for i in range(100):
+        (landing / f"{i}.json").write_text('{"name": "n%d"}\n' % i)
+    schema.write_text('{"type": "record", "name": "r", "fields": [{"name": "name", "type": "string"}]}')
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    with jobs.many_files(spark):
+        assert int(spark.conf.get(listing)) == 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(listing) == before
+    table = purchases.append_typed_lines(spark, str(landing), str(schema), str(tmp_path / "job"))
+    assert sorted(r.name for r in table.collect()) == sorted(f"n{i}" for i in range(100))
