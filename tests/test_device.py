@@ -145,3 +145,19 @@ def test_even_series_on_small_gaps_and_large_ones(spark, tmp_path):
     df.write.parquet(str(tmp_path / "device_records.parquet"))
     got = [(str(r.t), r.value, r.gap_ms) for r in device.even_series(spark, str(tmp_path)).withColumn("t", F.date_format("minute", "HH:mm:ss")).orderBy("minute").collect()]
     assert got == [("00:00:00", 0.0, 0), ("00:01:00", 20.0, 90_000), ("00:02:00", 60.0, 60_000), ("01:03:00", 7.0, 0)]
+
+
+def test_even_series_looks_up_one_reading_a_minute(spark, tmp_path, monkeypatch):
+    # Payloads made up for the test: 120 readings in two minutes, and a later record for the last time of the first minute.
+    times = [(i, f"2024-03-04T00:{i // 60:02d}:{i % 60:02d}.500", i) for i in range(120)] + [(120, "2024-03-04T00:00:59.500", 99)]
+    rows = [(seq, datetime(2024, 3, 4), bytearray(json.dumps({"dt": dt, "id": "a", "c1": c1}).encode())) for seq, dt, c1 in times]
+    spark.createDataFrame(rows, "seq long, arrival_ts timestamp, data binary").write.parquet(str(tmp_path / "device_records.parquet"))
+    looked_up, latest_known = [], device.latest_known
+
+    def spy(df, facts, *args):
+        looked_up.append((df.count(), facts.count()))
+        return latest_known(df, facts, *args)
+
+    monkeypatch.setattr(device, "latest_known", spy)
+    assert [(r.value, r.gap_ms) for r in device.even_series(spark, str(tmp_path)).collect()] == [(79.5, 1000)]
+    assert looked_up == [(2, 2)]
