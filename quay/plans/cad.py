@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ ENTITY = StructType(
         StructField("height", DoubleType()),
     ]
 )
-DECODED = StructType([StructField("ok", StringType()), StructField("entities", ArrayType(ENTITY))])
+DECODED = StructType([StructField("path", StringType()), StructField("entity", ENTITY)])
+_ARROW = {StringType(): pa.string(), DoubleType(): pa.float64(), ArrayType(DoubleType()): pa.list_(pa.float64())}
+ARROW_ENTITY = pa.struct([(f.name, _ARROW[f.dataType]) for f in ENTITY.fields])
 FLAT_COLUMNS = [
     "entity_type", "layer", "start_x", "start_y", "end_x", "end_y", "center_x", "center_y",
     "radius", "text", "text_height", "text_position_x", "text_position_y",
@@ -96,9 +100,13 @@ def decode_dxf(content: str | None) -> tuple[str | None, list[dict] | None]:
     return "y", out
 
 
-@F.pandas_udf(DECODED)
-def _decode_udf(contents: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([decode_dxf(c) for c in contents], columns=["ok", "entities"])
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entities of each drawing, given out before the next one is read; one null for an unreadable drawing."""
+    for batch in batches:
+        for path, content in zip(*batch.columns):
+            ok, entities = decode_dxf(content.as_py())
+            rows = pa.array(entities if ok else [None], ARROW_ENTITY, from_pandas=True)
+            yield pa.RecordBatch.from_arrays([pa.repeat(path, len(rows)), rows], ["path", "entity"])
 
 
 def read_drawings(files: DataFrame, path: str = "path", content: str = "content", report: str | None = None) -> DataFrame:
@@ -106,11 +114,10 @@ def read_drawings(files: DataFrame, path: str = "path", content: str = "content"
 
     Unreadable drawings give no rows; with ``report`` their paths are written there.
     """
-    decoded = files.select(F.col(path).alias("path"), _decode_udf(content).alias("_d"))
+    decoded = files.select(F.col(path).alias("path"), F.col(content).alias("content")).mapInArrow(_decode, DECODED)
     if report:
-        decoded.where(F.col("_d.ok").isNull()).select("path").write.mode("errorifexists").parquet(report)
-    rows = decoded.where(F.col("_d.ok").isNotNull()).select("path", F.explode("_d.entities").alias("_e"))
-    return rows.select("path", *[F.col(f"_e.{c}").alias(c) for c in ENTITY.fieldNames()])
+        decoded.where("entity IS NULL").select("path").write.mode("errorifexists").parquet(report)
+    return decoded.where("entity IS NOT NULL").select("path", "entity.*")
 
 
 def dxf_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import json
 import math
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from quay.plans import cad, geo
@@ -236,3 +237,11 @@ def test_dxf_scan_roundtrip_and_summary(spark, scale):
     assert set(got) == set(expected)
     for k, (n, paths, length) in expected.items():
         assert got[k][0] == n and got[k][1] == len(paths) and abs(got[k][2] - length) < 1e-6 * max(1.0, length)
+
+
+def test_drawings_are_given_out_one_at_a_time():
+    files = pa.RecordBatch.from_pydict({"path": ["a", "b", "c"], "content": [DRAWING, DRAWING[:20], DRAWING]})
+    found = list(cad._decode(iter([files])))
+    assert [set(f["path"].to_pylist()) for f in found] == [{"a"}, {"b"}, {"c"}]
+    assert found[0]["entity"].to_pylist() == cad.decode_dxf(DRAWING)[1]
+    assert found[1]["entity"].to_pylist() == [None]
