@@ -25,6 +25,21 @@ def test_changes_rewrite_only_touched_partitions(spark, tmp_path):
     assert {(r.k, r.p) for r in store.index.read().collect()} == {("a", "x"), ("b", "z"), ("c", "it's/y+ %"), ("d", "w"), ("e", ""), ("f", "z")}
 
 
+def test_changes_are_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "k string, p string, v int"
+    changes = spark.range(40).selectExpr("string(id) AS k", "string(id) AS p", "1 AS v").mapInPandas(count, schema)
+    store = KeyedPartitions(spark, str(tmp_path), schema, "k", "p")
+    store.upsert(changes, replace_rows, 0)
+    assert seen.value == 40 and store.table.read().count() == 40
+
+
 def test_readers_see_the_old_or_the_new_version(spark, tmp_path):
     store = KeyedPartitions(spark, str(tmp_path), "k string, p string, v int", "k", "p")
     one = spark.createDataFrame([("a", "007", 1), ("b", None, 1)], "k string, p string, v int")
