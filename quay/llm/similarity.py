@@ -32,6 +32,8 @@ from quay.session import read_table
 LEVEL = 1.4
 #: Shingles searched in one task; a larger bundle is cut into blocks, and each pair of blocks is a task.
 BLOCK = 1_000_000
+#: Bytes of text whose words are held at a time; a worker's memory grows with it.
+GROUP = 2 << 20
 
 
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -73,7 +75,7 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
 def _describe(length: int):
     def run(texts: pa.Array) -> pa.Array:
-        sets = [(len(s), set_code(s)) for words in word_groups(texts, fold_case=True) for s in shingle_sets(words, length)]
+        sets = [(len(s), set_code(s)) for words in word_groups(texts, fold_case=True, limit=GROUP) for s in shingle_sets(words, length)]
         n, code = zip(*sets, strict=True) if sets else ((), ())
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(signed(np.array(code, np.uint64)))], ["n", "code"])
 
@@ -105,7 +107,7 @@ DEALT = "slice long, codes binary, owners binary, sets binary, least binary"
 def _deal_signatures(length: int, percent: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_groups(batch.column(0), fold_case=True):
+            for words in word_groups(batch.column(0), fold_case=True, limit=GROUP):
                 found = [(signatures(s, percent), set_code(s)) for s in shingle_sets(words, length) if len(s)]
                 yield from _dealt([(codes, code, least) for (codes, least), code in found], bits)
 
@@ -119,7 +121,7 @@ def _own_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
     """
     for batch in batches:
         *keys, texts = batch.columns
-        sets = (s for words in word_groups(texts, fold_case=True) for s in shingle_sets(words, length))
+        sets = (s for words in word_groups(texts, fold_case=True, limit=GROUP) for s in shingle_sets(words, length))
         for key, s in zip(zip(*(k.to_pylist() for k in keys), strict=True), sets, strict=True):
             if key[0] % (1 << 64) == set_code(s):
                 yield key, s

@@ -1,14 +1,16 @@
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quay.llm.components import components
 from quay.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from quay.llm.repeats import remove_repeats
 from quay.llm.scratch import Scratch
-from quay.llm.similarity import divide_skip, drop_near_duplicates, signatures, similar_documents
+from quay.llm.similarity import _deal_signatures, divide_skip, drop_near_duplicates, signatures, similar_documents
 from tests.llm.rows import frame, texts
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -133,3 +135,15 @@ def test_similar_sets_share_enough_signatures(percent):
             continue
         (a, least_a), (b, least_b) = signatures(one, percent), signatures(two, percent)
         assert len(np.intersect1d(a, b)) >= max(least_a, least_b, 1)
+
+
+def test_signatures_hold_few_words_at_a_time():
+    text = " ".join(f"word{i}" for i in range(600))
+    texts = pa.RecordBatch.from_arrays([pa.array([f"{i} {text}" for i in range(2_000)])], names=["text"])
+    tracemalloc.start()
+    try:
+        for _ in _deal_signatures(4, 85, 3)(iter([texts])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
