@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quay.llm.components import components
 from quay.llm.scratch import Scratch
-from quay.llm.slices import count_codes, cut, group_numbers, joined_totals, once, slice_bits
+from quay.llm.slices import count_codes, cut, group_numbers, joined_totals, likely_in, once, slice_bits
 from quay.llm.words import Words, mix, ranges, runs, signed, word_groups
 from quay.session import read_table
 
@@ -114,31 +114,21 @@ def _deal_signatures(length: int, percent: int, bits: int):
     return run
 
 
-def _own_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[tuple, np.ndarray]]:
-    """The first columns of each row and the set of its text, the last one.
-
-    Rows whose set isn't the one named first are left out: another text has the same id.
-    """
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[np.ndarray]]:
+    """The sets of the texts in the first column, some at a time."""
+    held, n = [], 0
     for batch in batches:
-        *keys, texts = batch.columns
-        sets = (s for words in word_groups(texts, fold_case=True, limit=GROUP) for s in shingle_sets(words, length))
-        for key, s in zip(zip(*(k.to_pylist() for k in keys), strict=True), sets, strict=True):
-            if key[0] % (1 << 64) == set_code(s):
-                yield key, s
-
-
-def _parts(sets: Iterator[tuple[tuple, np.ndarray]]) -> Iterator[tuple[list[tuple], list[np.ndarray]]]:
-    """Some sets at a time."""
-    keys, held, n = [], [], 0
-    for key, s in sets:
-        keys.append(key)
-        held.append(s)
-        n += len(s)
-        if n >= BLOCK // 4:
-            yield keys, held
-            keys, held, n = [], [], 0
-    if keys:
-        yield keys, held
+        for words in word_groups(batch.column(0), fold_case=True, limit=GROUP):
+            for s in shingle_sets(words, length):
+                if not len(s):
+                    continue
+                held.append(s)
+                n += len(s)
+                if n >= BLOCK // 4:
+                    yield held
+                    held, n = [], 0
+    if held:
+        yield held
 
 
 def _group_sets(length: int):
@@ -146,24 +136,30 @@ def _group_sets(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = group_numbers()
-        for keys, held in _parts(_own_sets(batches, length)):
-            table = [next(number), *once(np.concatenate(held)), [own for own, in keys], [len(s) for s in held]]
+        for held in _parts(batches, length):
+            own = signed(np.array([set_code(s) for s in held], np.uint64))
+            table = [next(number), *once(np.concatenate(held)), own, [len(s) for s in held]]
             kinds = [pa.int64(), *[pa.binary()] * 3, *[pa.list_(pa.int64())] * 2]
             yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(table, kinds, strict=True)], names=["gid", "codes", "counts", "at", "owners", "sizes"])
 
     return run
 
 
-def _write_sets(length: int):
-    """The shingles of each set, with the set's code and its bundle."""
+def _sets_of(row: dict) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of a group by its code: the sorted places of its shingles among the group's."""
+    at, begin = np.frombuffer(row["at"], np.int32), 0
+    for owner, n in zip(row["owners"], row["sizes"], strict=True):
+        yield owner, np.sort(at[begin : begin + n])
+        begin += n
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, held in _parts(_own_sets(batches, length)):
-            code, bundle = zip(*keys, strict=True)
-            columns = [pa.array(code, pa.int64()), pa.array(bundle, pa.int64()), pa.array([s.tobytes() for s in held], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["code", "bundle", "shingles"])
 
-    return run
+def _single_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set of the groups, with the set's code."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            codes = np.frombuffer(row["codes"], np.uint64)
+            columns = [pa.array(row["owners"], pa.int64()), pa.array([codes[own].tobytes() for _, own in _sets_of(row)], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["code", "shingles"])
 
 
 def _deal_rarest(percent: int, bits: int):
@@ -172,11 +168,9 @@ def _deal_rarest(percent: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                codes, at = np.frombuffer(row["codes"], np.uint64), np.frombuffer(row["at"], np.int32)
-                totals, found, begin = joined_totals(row["totals"]), [], 0
-                for owner, n in zip(row["owners"], row["sizes"], strict=True):
-                    own = np.sort(at[begin : begin + n])
-                    begin += n
+                codes, totals, found = np.frombuffer(row["codes"], np.uint64), joined_totals(row["totals"]), []
+                for owner, own in _sets_of(row):
+                    n = len(own)
                     own = own[np.argsort(totals[own], kind="stable")][: n - -(-percent * n // 100) + 1]
                     found.append((codes[own[totals[own] > 1]], owner % (1 << 64), 1))
                 yield from _dealt(found, bits)
@@ -302,22 +296,18 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     shared = dealt.groupBy("slice").applyInPandas(_count_shared(bits), "part long, own binary, n binary, least binary")
     near = scratch.keep(shared.groupBy("part").applyInPandas(_share_enough, "own long"), "near")
 
-    # One row of each set that shares a signature.  A written table has a known size, so Spark
-    # sends a small one to the texts, which then needn't be shuffled.
-    one = rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id", "own")
-    one = scratch.keep(one, "one")
+    # One text of each set that shares a signature; a few more pass, which links nothing that isn't similar.
+    one = scratch.keep(rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id"), "one")
     schema = "gid long, codes binary, counts binary, at binary, owners array<long>, sizes array<long>"
-    held = texts.join(one, texts["id"].eqNullSafe(one["id"])).select("own", "text")
-    groups = scratch.keep(held.mapInArrow(_group_sets(length), schema), "groups")
+    groups = scratch.keep(likely_in(texts, one, "id").select("text").mapInArrow(_group_sets(length), schema), "groups")
     totals = scratch.keep(count_codes(groups, bits), "totals")  # ends the shuffle of all codes before the next
     counted = groups.drop("counts").join(totals, "gid")
     edges = counted.mapInArrow(_deal_rarest(percent, bits), DEALT).groupBy("slice").applyInPandas(_meet, "a long, b long")
-    bundles = components(edges, scratch, "bundle")
-    members = scratch.keep(one.join(bundles, F.col("own") == F.col("node")).select("id", "own", "root"), "members")
+    bundles = components(edges, scratch, "bundle").select(F.col("node").alias("code"), F.col("root").alias("bundle"))
+    sets = groups.select("codes", "at", "owners", "sizes").mapInArrow(_single_sets, "code long, shingles binary")
+    held = scratch.keep(sets.join(bundles, "code").dropDuplicates(["code"]), "sets")
     scratch.drop("near", "one", "groups", "totals")
 
-    held = texts.join(members, texts["id"].eqNullSafe(members["id"])).select("own", "root", "text")
-    held = scratch.keep(held.mapInArrow(_write_sets(length), "code long, bundle long, shingles binary"), "sets").dropDuplicates(["code"])
     size = held.groupBy("bundle").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK)).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("code"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -325,7 +315,7 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     pair = (F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
     links = held.groupBy("bundle", *pair).applyInPandas(_search(percent), "a long, b long")
     joined = components(links, scratch, "links").withColumnRenamed("node", "code")
-    scratch.drop("members", "sets")
+    scratch.drop("sets")
 
     rows = rows.join(joined, "code", "left").withColumn("root", F.coalesce("root", "code"))
     least = rows.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))

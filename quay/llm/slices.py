@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 32 << 20
+#: Bits of a filter for each key, and bits at most (32 MB); with more keys, more other rows pass.
+KEY_BITS, MOST_BITS = 32, 1 << 28
 
 
 def slice_bits(df: DataFrame, text_col: str) -> int:
@@ -84,3 +86,18 @@ def group_numbers() -> Iterator[int]:
 def _in_order(parts: Column) -> Column:
     """A row's parts in slice order, as an array."""
     return F.transform(F.array_sort(F.collect_list(parts)), lambda p: p["totals"])
+
+
+def likely_in(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows of ``df`` with a ``key`` that ``wanted`` has, nulls too, and a few others.
+
+    The keys go to the tasks as a bitmap of their hashes, so ``df`` isn't shuffled.
+    """
+    bits = min(MOST_BITS, max(1 << 15, 1 << (KEY_BITS * wanted.count()).bit_length()))
+    place = F.xxhash64(key).bitwiseAND(F.lit(bits - 1))
+    wanted = wanted.select(place.alias("place"))
+    maps = wanted.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return df.join(F.broadcast(maps), (F.bitmap_bucket_number(place) == F.col("bucket")) & held, "left_semi")

@@ -11,6 +11,7 @@ from quay.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from quay.llm.repeats import remove_repeats
 from quay.llm.scratch import Scratch
 from quay.llm.similarity import _deal_signatures, divide_skip, drop_near_duplicates, signatures, similar_documents
+from quay.llm.slices import likely_in
 from tests.llm.rows import frame, texts
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -96,6 +97,34 @@ def test_near_copies_leave_one_document(spark):
     assert linked(sets, 80) == list(range(len(sets)))
 
 
+def test_texts_stay_in_their_tasks(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def noted(self, df, name, *rest):
+        plans.append(df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+        return keep(self, df, name, *rest)
+
+    monkeypatch.setattr(Scratch, "keep", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more documents than Spark sends to all tasks
+    try:
+        similar_documents(frame(spark, texts()).localCheckpoint(), 4, 85).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [part for plan in plans for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert moved
+    assert not [part for part in moved if "text#" in part]
+
+
+def test_rows_with_wanted_keys_pass(spark):
+    df = spark.range(100_000).selectExpr("IF(id % 1000 = 7, NULL, id) AS id", "id AS n")
+    wanted = df.where("n % 1000 < 8").select("id")
+    found = {r.n for r in likely_in(df, wanted, "id").collect()}
+    assert found >= {n for n in range(100_000) if n % 1000 < 8}
+    assert len(found) < 800 + 5_000
+    assert likely_in(df, wanted.limit(0), "id").count() == 0
+
+
 def test_components_of_a_chain(spark, tmp_path):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "test"), "chain").collect()
