@@ -34,6 +34,8 @@ LEVEL = 1.4
 BLOCK = 1_000_000
 #: Bytes of text whose words are held at a time; a worker's memory grows with it.
 GROUP = 2 << 20
+#: Texts sent to a worker at a time.
+BATCH = 1000
 
 
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
@@ -288,18 +290,18 @@ def similar_documents(df: DataFrame, length: int, percent: int, id_col: str = "d
     """
     scratch = Scratch(df.sparkSession, "similarity")
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rows = scratch.keep(texts.select("id", _describe(length)("text").alias("s")).select("id", "s.n", "s.code"), "rows")
+    rows = scratch.keep(texts.select("id", _describe(length)("text").alias("s")).select("id", "s.n", "s.code"), "rows", BATCH)
 
     bits = slice_bits(texts, "text")
     # Signatures take more room than single codes, with the sets they belong to: half as many a slice.
     dealt = texts.select("text").mapInArrow(_deal_signatures(length, percent, bits + 1), DEALT)
     shared = dealt.groupBy("slice").applyInPandas(_count_shared(bits), "part long, own binary, n binary, least binary")
-    near = scratch.keep(shared.groupBy("part").applyInPandas(_share_enough, "own long"), "near")
+    near = scratch.keep(shared.groupBy("part").applyInPandas(_share_enough, "own long"), "near", BATCH)
 
     # One text of each set that shares a signature; a few more pass, which links nothing that isn't similar.
     one = scratch.keep(rows.where("n > 0").groupBy("code").agg(F.min("id").alias("id")).join(near, F.col("code") == F.col("own")).select("id"), "one")
     schema = "gid long, codes binary, counts binary, at binary, owners array<long>, sizes array<long>"
-    groups = scratch.keep(likely_in(texts, one, "id").select("text").mapInArrow(_group_sets(length), schema), "groups")
+    groups = scratch.keep(likely_in(texts, one, "id").select("text").mapInArrow(_group_sets(length), schema), "groups", BATCH)
     totals = scratch.keep(count_codes(groups, bits), "totals")  # ends the shuffle of all codes before the next
     counted = groups.drop("counts").join(totals, "gid")
     edges = counted.mapInArrow(_deal_rarest(percent, bits), DEALT).groupBy("slice").applyInPandas(_meet, "a long, b long")

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 20
+#: Bytes hashed at a time; each takes some 50 bytes of memory meanwhile.
+BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _RUN_BASE = 0xD1342543DE82EF95
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

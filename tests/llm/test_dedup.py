@@ -12,6 +12,7 @@ from quay.llm.repeats import remove_repeats
 from quay.llm.scratch import Scratch
 from quay.llm.similarity import _deal_signatures, divide_skip, drop_near_duplicates, signatures, similar_documents
 from quay.llm.slices import likely_in
+from quay.llm.words import word_groups
 from tests.llm.rows import frame, texts
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -176,3 +177,13 @@ def test_signatures_hold_few_words_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 64 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_hashing_words_takes_little_memory():
+    column = pa.array(["word " * 400] * 1000)
+    tracemalloc.start()
+    try:
+        assert sum(len(words) for words in word_groups(column)) == 400_000
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
