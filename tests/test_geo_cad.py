@@ -1,6 +1,8 @@
 import json
 import math
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -132,6 +134,34 @@ def test_point_in_ring_edges(spark):
     assert all(r.got == r.want for r in got)
 
 
+def test_points_in_odd_polygons(spark):
+    from quay.operators.spatial import points_in_polygons
+
+    # Rings made up for the test: a star that crosses itself, a comb, a sliver, a line, one around all points, one far away.
+    star = [(10 + 9 * math.sin(4 * math.pi * i / 5), 10 + 9 * math.cos(4 * math.pi * i / 5)) for i in range(5)]
+    comb = [(float(x), float(y)) for i in range(0, 20, 4) for x, y in ((i, 0), (i, 15), (i + 2, 15), (i + 2, 1))] + [(20.0, 0.0)]
+    rings = [star, comb, [(0.0, 0.0), (20.0, 19.9), (20.0, 20.0)], [(3.0, 3.0), (9.0, 3.0), (3.0, 3.0)], [(-1e6, -50.0), (90.0, -50.0), (90.0, 1e7)], [(50.0, 50.0), (60.0, 50.0), (55.0, 60.0)]]
+    spots = [(i / 2, j / 2) for i in range(41) for j in range(41)] + [(10.25, 10.25)] * 3
+    shape = "geometry struct<parts:array<array<struct<x:double,y:double>>>>"
+    polygons = spark.createDataFrame([(i, ([ring],)) for i, ring in enumerate(rings)], f"id long, {shape}")
+    points = spark.createDataFrame([(i, ([[p]],)) for i, p in enumerate(spots)], f"point long, {shape}")
+    expected = {(i, j) for i, ring in enumerate(rings) for j, (x, y) in enumerate(spots) if _inside(x, y, ring)}
+    pairs = points_in_polygons(polygons, points, "id", "point").collect()
+    assert len(pairs) == len(expected) and {tuple(r) for r in pairs} == expected
+    assert {r.id: r.n for r in points_in_polygons(polygons, points, "id").collect()} == Counter(i for i, _ in expected)
+
+
+def test_few_cells_of_a_polygon_need_tests_of_points():
+    from quay.operators.spatial import Grid
+
+    ring = np.array([(10.0, 10.0), (90.0, 12.0), (80.0, 85.0), (15.0, 80.0)])
+    edges = np.concatenate([ring.T, np.roll(ring, -1, axis=0).T])
+    for depth in (6, 8):
+        cells = np.concatenate([cell for _, cell, _, _ in Grid(0.0, 0.0, 100.0, depth).cover(np.zeros(4, np.int64), edges)])
+        # The ring touches a number of cells that grows with its length, not with the area inside.
+        assert 0 < np.sum(cells < 0) < 6 * 2**depth and len(cells) < 12 * 2**depth
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_query_store_geojson(spark, scale, tmp_path):
     out = geo.query_store_geojson(spark, data_dir(scale), location=str(tmp_path / "stations"))
