@@ -51,11 +51,22 @@ def with_windows(events: DataFrame, clock: DataFrame, time: str, size_s: int, sl
     return rows.withColumn("late", F.coalesce(F.col("window.end") <= F.col("closed"), F.lit(False)))
 
 
-def keep_slot_maxima(stream: DataFrame, time: str, root: str) -> DataFrame:
-    """Add the slots of all records that have arrived to the table below ``root``, and return it."""
-    stored = jobs.table_of_batches(slot_maxima(stream, time), f"{root}/slots")
-    jobs.sink_batches(stream, f"{root}/slots", f"{root}/slots-checkpoint", transform=lambda rows, _: slot_maxima(rows, time)).awaitTermination()
-    return stored().drop("batch_id")
+def keep_events(stream: DataFrame, time: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store all rows that have arrived below ``root``: a stream of them, and the greatest times of their slots.
+
+    Both are read from the stored rows, so that costly columns of ``stream`` are made once.
+    """
+    spark = stream.sparkSession
+    rows, maxima = f"{root}/events", jobs.table_of_batches(slot_maxima(stream, time), f"{root}/slots")
+    jobs.table_of_batches(stream, rows)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
+        stored = spark.read.schema(stream.schema).parquet(f"{rows}/batch_id={batch_id}")
+        slot_maxima(stored, time).write.mode("overwrite").parquet(f"{root}/slots/batch_id={batch_id}")
+
+    stream.writeStream.option("checkpointLocation", f"{root}/events-checkpoint").foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
+    return jobs.record_stream(spark, f"{rows}/batch_id=*", stream.schema), maxima().drop("batch_id")
 
 
 def window_sums(stream: DataFrame, maxima: DataFrame, keys: Sequence[str], time: str, size_s: int, slide_s: int, delay_s: int, values: Sequence[str]) -> DataFrame:

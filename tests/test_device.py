@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quay.plans import device
-from quay.streaming import windows
+from quay.streaming import jobs, windows
 from quay.streaming.decode import decode_device_payload
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 
@@ -161,3 +161,21 @@ def test_even_series_looks_up_one_reading_a_minute(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(device, "latest_known", spy)
     assert [(r.value, r.gap_ms) for r in device.even_series(spark, str(tmp_path)).collect()] == [(79.5, 1000)]
     assert looked_up == [(2, 2)]
+
+
+def test_arriving_payloads_are_decoded_once(spark, tmp_path):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def decode(at):
+        decoded.add(1)
+        return at
+
+    rows = spark.createDataFrame(list(made_up_records()), ARRIVED).select("arrival_ts").persist()
+    rows.write.parquet(str(tmp_path / "landing"))
+    stream = jobs.record_stream(spark, str(tmp_path / "landing"), rows.schema)
+    stream = stream.select(windows.slot_of("arrival_ts", 60).alias("slot"), decode.asNondeterministic()("arrival_ts").alias("dt"))
+    events, maxima = windows.keep_events(stream, "dt", str(tmp_path / "job"))
+    jobs.sink_files(events, "parquet", str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == decoded.value == rows.count()
+    assert maxima.count() == rows.select(windows.slot_of("arrival_ts", 60)).distinct().count()
